@@ -353,3 +353,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.join(F.broadcast(ranges), "asset").select(
         "*", footer.select(F.struct("n_rows", "n_files")).scalar().alias("footer")
     ).select("*", "footer.n_rows", "footer.n_files").drop("footer")
+
+
+def read_landed_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Envelopes written by the streaming ingest (its file-sink folder), payload as JSON text."""
+    schema = "poll_id bigint, object_key string, source string, ingestion_timestamp string, raw_payload string"
+    landed = spark.read.schema(schema).json(landing)
+    return landed.select("poll_id", "object_key", "source", "ingestion_timestamp", "raw_payload")

@@ -43,10 +43,32 @@ def _per_asset(one_row: DataFrame, assets: Sequence[str], fields) -> DataFrame:
     return one_row.select(F.inline(F.array(*rows)))
 
 
-def first_latest(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
-    """One row: ``latest`` and ``first`` tie-order structs and ``n`` (all rows)."""
+def summary_aggs(assets: Sequence[str] = DEFAULT_ASSETS) -> list[Column]:
+    """Aggregates behind every headline figure, all computed in one pass.
+
+    ``latest`` and ``first`` tie-order structs, ``n`` (all rows, NULL times
+    included), and each asset's smallest and largest non-NULL price.  Batch
+    jobs and the live streaming aggregation share them.
+    """
     row = tie_row("exact_time", measure_cols(assets))
-    return gold.agg(F.max(row).alias("latest"), F.min(row).alias("first"), F.count(F.lit(1)).alias("n"))
+    aggs = [F.max(row).alias("latest"), F.min(row).alias("first"), F.count(F.lit(1)).alias("n")]
+    for a in assets:
+        aggs += [F.min(price_col(a)).alias(f"{a}_min"), F.max(price_col(a)).alias(f"{a}_max")]
+    return aggs
+
+
+def summarize(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """One row holding ``summary_aggs`` over the whole frame."""
+    return gold.agg(*summary_aggs(assets))
+
+
+def first_latest(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    return summarize(gold, assets)
+
+
+def latest_from_summary(summary: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    fl = summary.where(F.col("latest").isNotNull())
+    return fl.select(*[F.col("latest").getField(c).alias(c) for c in ["exact_time", *measure_cols(assets)]])
 
 
 def latest_snapshot(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
@@ -86,10 +108,14 @@ def price_change(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> Dat
     return _per_asset(fl, assets, _kpi_fields).select("asset", "first_price", "latest_price", "change_pct")
 
 
+def kpis_from_summary(summary: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """Numeric KPI cards from a ``summarize`` row; no rows when nothing was counted."""
+    return _per_asset(summary.where(F.col("n") > 0), assets, _kpi_fields)
+
+
 def kpi_values(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """Numeric KPI cards: latest/first price, change, latest volume and row count; none when empty."""
-    fl = first_latest(gold, assets).where(F.col("n") > 0)
-    return _per_asset(fl, assets, _kpi_fields)
+    return kpis_from_summary(summarize(gold, assets), assets)
 
 
 def with_kpi_labels(kpis: DataFrame) -> DataFrame:
@@ -112,14 +138,9 @@ def market_kpis(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> Data
     return with_kpi_labels(kpi_values(gold, assets))
 
 
-def price_extremes(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
-    """Per asset: all-time maximum price and the padded chart range (NULL prices skipped)."""
-    aggs = []
-    for a in assets:
-        aggs += [F.min(price_col(a)).alias(f"{a}_min"), F.max(price_col(a)).alias(f"{a}_max")]
-    one = gold.agg(*aggs)
+def extremes_from_summary(summary: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     return _per_asset(
-        one,
+        summary,
         assets,
         lambda a: [
             F.col(f"{a}_max").alias("max_price"),
@@ -129,6 +150,14 @@ def price_extremes(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> D
     )
 
 
+def price_extremes(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """Per asset: all-time maximum price and the padded chart range (NULL prices skipped)."""
+    aggs = []
+    for a in assets:
+        aggs += [F.min(price_col(a)).alias(f"{a}_min"), F.max(price_col(a)).alias(f"{a}_max")]
+    return extremes_from_summary(gold.agg(*aggs), assets)
+
+
 def max_price(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     return price_extremes(gold, assets).select("asset", "max_price")
 

@@ -94,3 +94,16 @@ def append_envelopes(envelopes: DataFrame, path: str, partition_by: tuple[str, .
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
+
+
+def read_bronze_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze read with the nested schema inferred from the files.
+
+    This costs an extra pass over every file and types whole-number prices as
+    integers; ``read_bronze`` with its declared schema is the production read.
+    """
+    return (
+        spark.read.option("pathGlobFilter", BRONZE_GLOB)
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
