@@ -53,7 +53,7 @@ def is_json_object(text: Column | str) -> Column:
 def _quotes_per_entry(payload_text: Column) -> Column:
     """Quote map parsed entry by entry; entries that are not objects become NULL."""
     return F.transform_values(
-        payload_text, lambda _k, v: F.from_json(v, QUOTE, STRICT)
+        payload_text, lambda _k, v: F.when(v.startswith("{"), F.from_json(v, QUOTE, STRICT))
     )
 
 
