@@ -6,9 +6,9 @@ generation on the executors.
 The parse rules:
 
 * A text is accepted only when it holds exactly one complete JSON object
-  (outer white space allowed).  Wrapping the text in ``[`` ``]`` and parsing
-  it as an array lets one ``from_json`` pass reject truncated text, trailing
-  content and second documents: a valid text gives an array of size one.
+  (outer white space allowed).  Wrapped in ``[`` ``]``, such a text is an
+  array of length one; truncated text, trailing content and second documents
+  fail that test, which only tokenises and builds no values.
 * Prices and volumes are read as doubles only from JSON numbers.  Non-numeric
   tokens are switched off, so a string such as ``"NaN"`` becomes NULL instead
   of a floating-point NaN; a string, boolean, array or null leaf is NULL while
@@ -36,18 +36,25 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_single_object(text: Column) -> Column:
+    """NULL-free test that ``text`` is exactly one complete JSON object.
+
+    ``json_array_length`` tokenises the wrapped text without building values,
+    so the check is much cheaper than a typed parse.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    starts_object = F.ltrim(text, F.lit(_WHITESPACE)).startswith("{")
+    return F.coalesce((F.json_array_length(wrapped) == 1) & starts_object, F.lit(False))
+
+
 def _single_object(text: Column, schema: T.DataType) -> Column:
     """``text`` parsed with ``schema`` when it is exactly one JSON object, else NULL."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
-    starts_object = F.ltrim(text, F.lit(_WHITESPACE)).startswith("{")
-    return F.when((F.size(parsed) == 1) & starts_object, parsed.getItem(0))
+    return F.when(_is_single_object(text), F.from_json(text, schema, STRICT))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object; False otherwise (never NULL)."""
-    text = _as_column(text)
-    keys = _single_object(text, T.MapType(T.StringType(), T.StringType()))
-    return F.coalesce(keys.isNotNull(), F.lit(False))
+    return _is_single_object(_as_column(text))
 
 
 def _quotes_per_entry(payload_text: Column) -> Column:

@@ -90,6 +90,13 @@ def append_envelopes(envelopes: DataFrame, path: str, partition_by: tuple[str, .
     Append mode never touches earlier files, and each write names its files
     with a fresh job id, so names never collide.
     """
+    if partition_by:
+        # Contiguous key ranges per task: few files per folder, and a hot
+        # folder is still split over several tasks.
+        order = [F.col(c).asc_nulls_first() for c in partition_by]
+        if "poll_id" in envelopes.columns:
+            order.append(F.col("poll_id"))
+        envelopes = envelopes.repartitionByRange(*order)
     writer = envelopes.write.mode("append").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
