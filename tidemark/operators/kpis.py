@@ -207,10 +207,11 @@ def missing_column_defaults(snapshots: DataFrame, assets: Sequence[str] = DEFAUL
 
 def asset_quotes(bronze: DataFrame) -> DataFrame:
     """Every (envelope, asset key) pair of Bronze with a parseable time: one quote per pair."""
-    timed = bronze.select(
-        parse_exact_time(F.col("ingestion_timestamp")).alias("exact_time"), "raw_payload"
-    ).where(F.col("exact_time").isNotNull())
-    return timed.select("exact_time", F.explode("raw_payload").alias("asset", "quote")).select(
+    # Untimed envelopes explode to nothing; no separate filter, so the
+    # envelope is parsed once rather than again inside a pushed-down filter.
+    timed = bronze.select(parse_exact_time(F.col("ingestion_timestamp")).alias("exact_time"), "raw_payload")
+    payload = F.when(F.col("exact_time").isNotNull(), F.col("raw_payload"))
+    return timed.select("exact_time", F.explode(payload).alias("asset", "quote")).select(
         "asset",
         "exact_time",
         F.col("quote.usd").alias("usd"),
