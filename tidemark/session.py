@@ -12,10 +12,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings that make results independent of the machine.
 
     Times are rendered and dates derived in UTC, and Parquet stores times as
-    microsecond instants (INT96 would block predicate pushdown on them).
+    microsecond instants (INT96 would block predicate pushdown on them).  The
+    checkpoint folder is resolved too, since some jobs cut lineage there.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    work_root(spark)
     return spark
 
 
