@@ -25,7 +25,7 @@ from tidemark.functions.time import parse_exact_time as parse_time
 from tidemark.operators import ingest, kpis, series
 from tidemark.operators.layers import flatten_quotes, to_gold, to_silver, total_volume
 from tidemark.plans.medallion import land_responses, landing_dir, rebuild_gold
-from tidemark.schemas import DEFAULT_ASSETS, GOLD, price_col, vol_col
+from tidemark.schemas import DEFAULT_ASSETS, price_col, vol_col
 from tidemark.session import prepare, scratch_path
 from tidemark.sources.bronze import bronze_from_objects, corrupt_objects
 from tidemark.sources.parquet import overwrite_table, read_gold, read_silver, union_snapshots
