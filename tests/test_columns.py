@@ -1,4 +1,7 @@
-"""Column functions: parsing rules, time rendering and display labels, on rows built here."""
+"""Column functions: parsing rules, time rendering and display labels, on rows built here.
+
+All bodies, envelopes and values below are made up for the tests.
+"""
 
 import datetime as dt
 
