@@ -37,3 +37,28 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same_rows(job(spark, tables_dir), run_sql(tables_dir, sql))
+
+
+QUOTE_ENTRIES = """
+SELECT poll_id, k AS asset,
+  CASE WHEN json_type(q, '$.usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+       THEN TRY_CAST(json_extract_string(q, '$.usd') AS DOUBLE) END AS usd
+FROM (
+  SELECT poll_id, k, json_extract(b, '$."' || k || '"') AS q
+  FROM (SELECT poll_id, b, unnest(json_keys(b)) AS k
+        FROM (SELECT poll_id, CASE WHEN json_valid(body) THEN body END::JSON AS b FROM quote_responses)
+        WHERE json_type(b) = 'OBJECT')
+)
+"""
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_parsed_quote_maps_match(spark, request, tables):
+    from pyspark.sql import functions as F
+
+    tables_dir = request.getfixturevalue(tables)
+    parsed = jobs.parse_quote_json(spark, tables_dir)
+    entries = parsed.select("poll_id", F.explode("quotes").alias("asset", "q")).select(
+        "poll_id", "asset", F.col("q.usd").alias("usd")
+    )
+    assert_same_rows(entries, run_sql(tables_dir, QUOTE_ENTRIES))
