@@ -141,10 +141,9 @@ def _similarity(a: str, b: str) -> Column:
 
 def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
     """Drop unlikely pairs of hubs that have one partner; a hub of several needs all of them for ``_rivals``."""
-    degrees = pairs.groupBy("hub").agg(F.count("*").alias("n"))
+    hubs = pairs.groupBy(F.col("hub").alias("id")).agg(F.count("*").alias("n")).join(signatures, "id")
     return (
-        pairs.join(degrees, "hub")
-        .join(signatures.alias("a").withColumnRenamed("id", "hub"), "hub")
+        pairs.join(hubs.withColumnRenamed("id", "hub").alias("a"), "hub")
         .join(signatures.alias("b"), "id")
         .where((F.col("n") > 1) | (_similarity("a", "b") >= threshold - MARGIN))
         .select("hub", "id")
