@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, settled
 from tidemark.llm.text import mix, shingle_sets
 from tidemark.session import work_root
 
@@ -64,19 +64,19 @@ def near_duplicate_classes(
     buckets = different.select("id", F.explode("bands").alias("key"))
     hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = buckets.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
-    pairs = _likely(pairs, different.select("id", *_SIGNATURE), float(bound)).checkpoint()
+    pairs = settled(_likely(pairs, different.select("id", *_SIGNATURE), float(bound)))
 
     sets = _sets(source, pairs).checkpoint()
     compared = _compare(pairs, sets, bound).checkpoint()
-    classes = connected_components(compared.where("linked").select("hub", "id")).checkpoint()
+    classes = settled(connected_components(compared.where("linked").select("hub", "id")))
     tried = pairs
     while True:
-        pairs = _rivals(compared).join(tried, ["hub", "id"], "left_anti").checkpoint()
+        pairs = settled(_rivals(compared).join(tried, ["hub", "id"], "left_anti"))
         compared = _compare(pairs, sets, bound).checkpoint()
-        bridges = _between_classes(compared.where("linked"), classes).checkpoint()
+        bridges = settled(_between_classes(compared.where("linked"), classes))
         if bridges.isEmpty():
             break
-        classes = _merge_classes(classes, connected_components(bridges)).checkpoint()
+        classes = settled(_merge_classes(classes, connected_components(bridges)))
         tried = tried.unionByName(pairs)
 
     classes = first.join(classes, F.col("id") == F.col("node"), "left").select(
