@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tidemark.schemas import ENVELOPE, QUOTE, QUOTES
 
 # Reader options: no NaN/Infinity tokens, so only true JSON numbers become doubles.
-STRICT = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _WHITESPACE = " \t\r\n"
 
@@ -40,16 +40,21 @@ def _is_single_object(text: Column) -> Column:
     """NULL-free test that ``text`` is exactly one complete JSON object.
 
     ``json_array_length`` tokenises the wrapped text without building values,
-    so the check is much cheaper than a typed parse.
+    so the check is much cheaper than a typed parse.  A text that closes the
+    array early has length one in the first wrapping, but not two in the second.
+    The tokeniser takes single quotes, so texts with any are parsed strictly too.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    whole = ~text.contains("]") | followed
+    strict = ~text.contains("'") | F.try_parse_json(text).isNotNull()
     starts_object = F.ltrim(text, F.lit(_WHITESPACE)).startswith("{")
-    return F.coalesce((F.json_array_length(wrapped) == 1) & starts_object, F.lit(False))
+    return F.coalesce(starts_object & alone & whole & strict, F.lit(False))
 
 
 def _single_object(text: Column, schema: T.DataType) -> Column:
     """``text`` parsed with ``schema`` when it is exactly one JSON object, else NULL."""
-    return F.when(_is_single_object(text), F.from_json(text, schema, STRICT))
+    return F.from_json(F.when(_is_single_object(text), text), schema, STRICT)
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -98,14 +103,3 @@ def parse_envelope(text: Column | str) -> Column:
 def payload_json(body: Column | str) -> Column:
     """The untouched body as compact one-line JSON (every asset and field kept)."""
     return F.to_json(F.try_parse_json(_as_column(body)))
-
-
-def envelope_json(source: Column, ingestion_timestamp: Column, body: Column) -> Column:
-    """One line of JSON text holding the envelope; the payload keeps all of its fields."""
-    return F.to_json(
-        F.struct(
-            source.alias("source"),
-            ingestion_timestamp.alias("ingestion_timestamp"),
-            F.try_parse_json(body).alias("raw_payload"),
-        )
-    )

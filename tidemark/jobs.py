@@ -147,10 +147,10 @@ def read_landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def asset_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From captured responses straight to each asset's first/latest price, change and count."""
-    polls = ingest.distinct_polls(ingest.accepted(responses(spark, tables_dir)))
-    snapshots = polls.select(F.col("fetched_at").alias("exact_time"), parse_quotes("body").alias("q")).select(
-        "exact_time", *flatten_quotes("q")
-    )
+    polls = ingest.accepted(responses(spark, tables_dir))
+    quotes = polls.select("poll_id", F.col("fetched_at").alias("exact_time"), parse_quotes("body").alias("q"))
+    # Copies are removed after the bodies are reduced to a few numbers.
+    snapshots = ingest.distinct_polls(quotes.select("poll_id", "exact_time", *flatten_quotes("q"))).drop("poll_id")
     return kpis.kpi_values(snapshots).select(
         "asset", "first_price", "latest_price", "change_pct", "latest_vol", "n_snapshots"
     )
@@ -254,6 +254,11 @@ def volume_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.volume_comparison(gold(spark, tables_dir))
 
 
+def hourly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, last, smallest and largest price per asset and hour."""
+    return series.hourly_price_bars(gold(spark, tables_dir))
+
+
 def price_pct_of_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.price_pct_of_max(gold(spark, tables_dir))
 

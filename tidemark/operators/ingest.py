@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_json_object, parse_quotes
-from tidemark.functions.time import iso_timestamp, object_key
+from tidemark.functions.json import is_json_object
+from tidemark.functions.time import TAGS, iso_timestamp, object_key
 
 DEFAULT_SOURCE = "quotes-api"
 DEFAULT_PREFIX = "market_data"
@@ -40,14 +40,14 @@ def rejected(responses: DataFrame) -> DataFrame:
     ``status`` for a missing or non-200 status, ``no_body`` for an empty body,
     ``not_json`` when the body is not one complete JSON object.
     """
-    polls = distinct_polls(responses)
     blank = F.col("body").isNull() | (F.trim(F.col("body"), F.lit(" \t\r\n")) == "")
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
         .when(blank, F.lit("no_body"))
         .when(~is_json_object(F.col("body")), F.lit("not_json"))
     )
-    return polls.select("poll_id", "feed", "status_code", reason.alias("reason")).where(F.col("reason").isNotNull())
+    judged = responses.select("poll_id", "feed", "status_code", reason.alias("reason"))
+    return distinct_polls(judged.where(F.col("reason").isNotNull()))
 
 
 def envelopes(
@@ -60,12 +60,14 @@ def envelopes(
 
     Columns: ``poll_id``, ``object_key``, ``source``, ``ingestion_timestamp``
     (ISO-8601 UTC text), ``raw_payload`` (VARIANT holding the untouched body).
-    The key uses the capture second; the run time stands in when it is missing.
+    The key uses the capture second; the run time stands in when it is missing,
+    moved on by a second whenever the poll ids have used up all tags.
     """
     polls = accepted(responses)
     if dedupe:
         polls = distinct_polls(polls)
-    stamp = F.coalesce(F.col("fetched_at"), F.current_timestamp())
+    later = F.timestamp_add("SECOND", F.floor(F.col("poll_id") / TAGS).cast("int"), F.current_timestamp())
+    stamp = F.coalesce(F.col("fetched_at"), later)
     return polls.select(
         "poll_id",
         object_key(prefix, stamp, F.col("poll_id")).alias("object_key"),
@@ -73,8 +75,3 @@ def envelopes(
         iso_timestamp(F.col("fetched_at")).alias("ingestion_timestamp"),
         F.try_parse_json(F.col("body")).alias("raw_payload"),
     )
-
-
-def quotes_of(responses: DataFrame) -> DataFrame:
-    """Every response with its parsed quote map (NULL unless the body is one JSON object)."""
-    return responses.select("poll_id", parse_quotes(F.col("body")).alias("quotes"))

@@ -31,6 +31,23 @@ def price_history(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> Da
     return points.where(_has_two_rows(gold))
 
 
+def hourly_price_bars(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """First, last, smallest and largest price per asset and UTC hour, for coarser charts.
+
+    Prices without a time, and missing prices, do not count.  Equal times are
+    told apart by the price.
+    """
+    points = _unpivot(gold, price_col, "price", assets).where("exact_time IS NOT NULL AND price IS NOT NULL")
+    order = F.struct("exact_time", "price")
+    return points.groupBy("asset", F.date_trunc("hour", "exact_time").alias("hour_start")).agg(
+        F.min(order)["price"].alias("first_price"),
+        F.max(order)["price"].alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.count("*").alias("n_prices"),
+    )
+
+
 def volume_comparison(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """(time, asset, vol) bars; empty with fewer than two rows or without the volume columns."""
     if not all(vol_col(a) in gold.columns for a in assets):

@@ -75,7 +75,7 @@ def rebuild_silver(
     """Silver from every Bronze file, replacing the Silver folder."""
     prepare(spark)
     overwrite_table(to_silver(read_bronze(spark, bronze_dir), assets), silver_dir)
-    return read_silver(spark, silver_dir)
+    return read_silver(spark, silver_dir, assets)
 
 
 def rebuild_gold(
@@ -88,9 +88,9 @@ def rebuild_gold(
 ) -> DataFrame:
     """Gold from the Silver folder, replacing the Gold folder; optionally one folder per date."""
     prepare(spark)
-    gold = to_gold(read_silver(spark, silver_dir), assets)
+    gold = to_gold(read_silver(spark, silver_dir, assets), assets)
     overwrite_table(gold, gold_dir, ["date_jour"] if partition_by_date else ())
-    out = read_gold(spark, gold_dir)
+    out = read_gold(spark, gold_dir, assets)
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out

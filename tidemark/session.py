@@ -17,6 +17,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # A body may repeat a key; its last value counts, as in other JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     work_root(spark)
     return spark
 

@@ -23,6 +23,10 @@ from tidemark.functions.json import is_json_object, parse_envelope
 
 BRONZE_GLOB = "*.json"
 
+# A file source ignores files dated this far before the newest one it has seen.
+# Restored or backfilled files keep old dates, so the limit lies beyond any history.
+MAX_FILE_AGE = "36500d"
+
 _ENVELOPE_FIELDS = ("source", "ingestion_timestamp", "raw_payload")
 
 
@@ -70,7 +74,7 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming form of ``read_bronze``: each Bronze file is picked up once, oldest first."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _lines_to_envelopes(_text_lines(reader, path))

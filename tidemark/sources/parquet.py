@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.schemas import GOLD, SILVER
+from tidemark.schemas import DEFAULT_ASSETS, GOLD, gold_schema, silver_schema
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -51,12 +51,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, SILVER)
+def read_silver(spark: SparkSession, path: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    return read_table(spark, path, silver_schema(assets))
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, GOLD)
+def read_gold(spark: SparkSession, path: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    return read_table(spark, path, gold_schema(assets))
 
 
 def union_snapshots(*frames: DataFrame, schema: T.StructType = GOLD) -> DataFrame:

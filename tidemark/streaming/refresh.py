@@ -28,14 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest, kpis, series
 from tidemark.operators.layers import to_gold, to_silver
-from tidemark.schemas import DEFAULT_ASSETS, GOLD, RESPONSES, SILVER
+from tidemark.schemas import DEFAULT_ASSETS, RESPONSES, gold_schema, silver_schema
 from tidemark.session import prepare
-from tidemark.sources.bronze import bronze_stream
+from tidemark.sources.bronze import MAX_FILE_AGE, bronze_stream
 
-DEFAULT_INTERVAL = "15 minutes"
 
-# Gold columns plus the version of the recent-snapshots table.
-_VERSIONED_GOLD = T.StructType([*GOLD.fields, T.StructField("version", T.LongType())])
+def _versioned_gold(assets: Sequence[str]) -> T.StructType:
+    """Gold columns plus the version of the recent-snapshots table."""
+    return T.StructType([*gold_schema(assets).fields, T.StructField("version", T.LongType())])
 
 
 def _trigger(writer, trigger: str | None):
@@ -80,7 +80,7 @@ def refresh_streams(
     ).start(silver_dir)
     if trigger is None:
         silver_query.awaitTermination()
-    gold_source = spark.readStream.schema(SILVER).parquet(silver_dir)
+    gold_source = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(silver_schema(assets)).parquet(silver_dir)
     gold_query = _trigger(
         to_gold(gold_source, assets)
         .writeStream.format("parquet")
@@ -115,7 +115,7 @@ def ingest_stream(
     it with the RocksDB state store, since the state holds every landed poll id.
     """
     prepare(spark)
-    arriving = spark.readStream.schema(RESPONSES).parquet(responses_dir)
+    arriving = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(RESPONSES).parquet(responses_dir)
     polls = ingest.accepted(arriving).dropDuplicates(["poll_id"])
     env = ingest.envelopes(polls, source=source, prefix=prefix, dedupe=False)
     writer = (
@@ -185,8 +185,8 @@ def live_recent(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        previous = _previous_version(session, table_dir, batch_id)
-        rows = batch.where(F.col("exact_time").isNotNull()).select(*GOLD.fieldNames())
+        previous = _previous_version(session, table_dir, batch_id, assets)
+        rows = batch.where(F.col("exact_time").isNotNull()).select(*gold_schema(assets).fieldNames())
         if previous is not None:
             rows = rows.unionByName(previous)
         top = rows.orderBy(*order).limit(n).withColumn("version", F.lit(batch_id).cast("long"))
@@ -202,21 +202,23 @@ def live_recent(
     return query
 
 
-def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+def _previous_version(
+    spark: SparkSession, table_dir: str, batch_id: int, assets: Sequence[str]
+) -> DataFrame | None:
     try:
-        versions = spark.read.schema(_VERSIONED_GOLD).parquet(table_dir)
+        versions = spark.read.schema(_versioned_gold(assets)).parquet(table_dir)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
             raise
         return None
     earlier = versions.where(F.col("version") < batch_id)
     last = earlier.agg(F.max("version")).scalar()
-    return earlier.where(F.col("version") == last).select(*GOLD.fieldNames())
+    return earlier.where(F.col("version") == last).select(*gold_schema(assets).fieldNames())
 
 
 def read_recent(spark: SparkSession, table_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """The latest version of the recent-snapshots table, ranked 1..n."""
-    versions = spark.read.schema(_VERSIONED_GOLD).parquet(table_dir)
+    versions = spark.read.schema(_versioned_gold(assets)).parquet(table_dir)
     last = versions.agg(F.max("version")).scalar()
-    latest = versions.where(F.col("version") == last).select(*GOLD.fieldNames())
+    latest = versions.where(F.col("version") == last).select(*gold_schema(assets).fieldNames())
     return series.recent_snapshots(latest, assets)
