@@ -16,8 +16,9 @@ from tidemark.llm.text import LETTERS, Words, mix, slices, word_hashes, words
 
 #: Feature hashes share one weight table of this many rows.
 TABLE_BITS = 17
-#: Labelled documents per language that the model is fitted on at most.
-DOCUMENTS_PER_LANGUAGE = 1500
+#: Labelled documents per language that the model is fitted on at most.  Up to 1000, Spark
+#: cuts each language to this number before the shuffle, so no task gets all rows of one.
+DOCUMENTS_PER_LANGUAGE = 1000
 #: Training sequences are this many words long and switch languages about every eight words.
 SPAN, SEQUENCE = 8, 64
 
