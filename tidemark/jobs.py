@@ -1,8 +1,8 @@
 """Runnable jobs over a folder of source tables.
 
 Each job takes a ``SparkSession`` and the folder holding the source tables
-(``quote_responses``, ``bronze_objects``, ``legacy_snapshots``, one Parquet
-dataset each) and returns a DataFrame.  Jobs that write tables write into fresh
+(``quote_responses``, ``bronze_objects``, ``bronze_batches``,
+``legacy_snapshots``, one Parquet dataset each) and returns a DataFrame.  Jobs that write tables write into fresh
 folders under the session's shared work folder (``spark.checkpoint.dir``).
 """
 
@@ -22,7 +22,7 @@ from tidemark.functions.labels import (
 )
 from tidemark.functions.time import iso_timestamp, object_key, timestamp_label, utc_date
 from tidemark.functions.time import parse_exact_time as parse_time
-from tidemark.operators import ingest, kpis, series
+from tidemark.operators import history, ingest, kpis, series
 from tidemark.operators.layers import flatten_quotes, to_gold, to_silver, total_volume
 from tidemark.plans.medallion import land_responses, landing_dir, rebuild_gold
 from tidemark.schemas import DEFAULT_ASSETS, price_col, vol_col
@@ -72,11 +72,11 @@ def gold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def bronze_corrupt_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_corrupt_objects(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Bronze objects that are not one JSON envelope, copied to a quarantine folder."""
     prepare(spark)
     bad = corrupt_objects(load(spark, tables_dir, "bronze_objects"))
-    quarantine = scratch_path(spark, "quarantine-bronze")
+    quarantine = quarantine_dir or scratch_path(spark, "quarantine-bronze")
     bad.write.mode("overwrite").parquet(quarantine)
     return spark.read.parquet(quarantine)
 
@@ -93,10 +93,10 @@ def response_status_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.accepted(responses(spark, tables_dir))
 
 
-def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_responses(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Polls kept out of Bronze with their reason, written to a quarantine table."""
     out = ingest.rejected(responses(spark, tables_dir))
-    quarantine = scratch_path(spark, "quarantine-responses")
+    quarantine = quarantine_dir or scratch_path(spark, "quarantine-responses")
     out.write.mode("overwrite").parquet(quarantine)
     return spark.read.parquet(quarantine)
 
@@ -131,9 +131,10 @@ def ingest_responses_to_bronze(
     tables_dir: str,
     source: str = ingest.DEFAULT_SOURCE,
     prefix: str = ingest.DEFAULT_PREFIX,
+    bronze_dir: str | None = None,
 ) -> DataFrame:
-    """Land accepted polls in a new Bronze folder and read the landed envelopes back."""
-    bronze_dir = scratch_path(spark, "bronze")
+    """Land accepted polls in a Bronze folder (by default a new one) and read the landed envelopes back."""
+    bronze_dir = bronze_dir or scratch_path(spark, "bronze")
     land_responses(spark, responses(spark, tables_dir), bronze_dir, source=source, prefix=prefix)
     return read_landed(spark, bronze_dir)
 
@@ -308,9 +309,9 @@ def write_silver(spark: SparkSession, tables_dir: str, silver_dir: str | None =
     return silver_dir
 
 
-def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, tables_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Rebuild the Silver Parquet table from every Bronze object and read it back."""
-    return read_silver(spark, write_silver(spark, tables_dir))
+    return read_silver(spark, write_silver(spark, tables_dir, silver_dir))
 
 
 def silver_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,10 +320,12 @@ def silver_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(SILVER_VIEW)
 
 
-def silver_to_gold(spark: SparkSession, tables_dir: str, partition_by_date: bool = False) -> DataFrame:
+def silver_to_gold(
+    spark: SparkSession, tables_dir: str, partition_by_date: bool = False, gold_dir: str | None = None
+) -> DataFrame:
     """Rebuild Gold from the Silver table, replace the Gold folder, expose it as ``gold``."""
     silver_dir = write_silver(spark, tables_dir)
-    gold_dir = scratch_path(spark, "gold")
+    gold_dir = gold_dir or scratch_path(spark, "gold")
     return rebuild_gold(spark, silver_dir, gold_dir, partition_by_date=partition_by_date, view_name=GOLD_VIEW)
 
 
@@ -345,19 +348,81 @@ def partitioned_gold_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One refresh of the market page's per-asset figures from the written Gold table.
+    """Every figure of the market page from one written Gold table, as one long table.
 
-    KPI cards with labels, all-time maximum, padded chart range, and the footer
-    counts; the series and the latest-snapshots table are separate jobs over
-    the same Gold folder.
+    ``section`` is ``card``, ``range``, ``price``, ``volume``, ``recent`` or
+    ``footer``; a row holds one ``figure`` of it as a number (``value``) or as the
+    text shown (``label``), with the asset, time and rank it belongs to.
     """
-    written = silver_to_gold(spark, tables_dir)
-    cards = kpis.market_kpis(written)
-    ranges = kpis.price_extremes(written)
-    footer = kpis.dataset_stats(written)
-    return cards.join(F.broadcast(ranges), "asset").select(
-        "*", footer.select(F.struct("n_rows", "n_files")).scalar().alias("footer")
-    ).select("*", "footer.n_rows", "footer.n_files").drop("footer")
+    return page_figures(silver_to_gold(spark, tables_dir))
+
+
+def page_figures(written: DataFrame) -> DataFrame:
+    """The long table of ``dashboard_refresh`` for a Gold frame read from files."""
+    summary = kpis.summarize(written)
+    cards = kpis.with_kpi_labels(kpis.kpis_from_summary(summary))
+    ranges = kpis.extremes_from_summary(summary)
+    report = series.recent_snapshots_report(written)
+    parts = [
+        _figures(cards, "card"),
+        _figures(ranges, "range"),
+        _figures(series.price_history(written), "price"),
+        _figures(series.volume_comparison(written), "volume"),
+        _figures(report, "recent"),
+        _figures(kpis.dataset_stats(written), "footer"),
+    ]
+    page = parts[0]
+    for part in parts[1:]:
+        page = page.unionByName(part)
+    return page
+
+
+def _figures(rows: DataFrame, section: str) -> DataFrame:
+    """One row per figure of ``rows``; the columns naming an asset, time or rank stay columns."""
+    keys = {"asset": "string", "exact_time": "timestamp", "rank": "int"}
+    own = [F.col(k) if k in rows.columns else F.lit(None).cast(t).alias(k) for k, t in keys.items()]
+    figures = []
+    for name, kind in rows.dtypes:
+        if name not in keys:
+            text = kind == "string"
+            value = F.lit(None).cast("double") if text else F.col(name).cast("double")
+            label = F.col(name) if text else F.lit(None).cast("string")
+            figures.append(F.struct(F.lit(name).alias("figure"), value.alias("value"), label.alias("label")))
+    return rows.select(F.lit(section).alias("section"), *own, F.inline(F.array(*figures)))
+
+
+# --- whole history -------------------------------------------------------------
+
+
+def all_asset_silver(
+    spark: SparkSession, tables_dir: str, silver_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the table of every asset's distinct quotes; records that give none are set aside as text."""
+    prepare(spark)
+    files = load(spark, tables_dir, "bronze_objects").unionByName(load(spark, tables_dir, "bronze_batches"))
+    records = history.bronze_records(files)
+    silver_dir = silver_dir or scratch_path(spark, "silver-all")
+    unusable = records.where("exact_time IS NULL").select("object_key", "record")
+    overwrite_table(unusable, quarantine_dir or scratch_path(spark, "quarantine-records"))
+    overwrite_table(history.distinct_quotes(records), silver_dir)
+    return spark.read.parquet(silver_dir)
+
+
+def daily_market_summary(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Rebuild the table of every asset's day: quotes, maximum and latest price, volume and change."""
+    summary_dir = summary_dir or scratch_path(spark, "daily-summary")
+    overwrite_table(history.daily_summary(all_asset_silver(spark, tables_dir)), summary_dir)
+    return spark.read.parquet(summary_dir)
+
+
+def trailing_24h_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot price's change against the price a day earlier."""
+    return history.trailing_change(gold(spark, tables_dir))
+
+
+def missed_schedule_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a feed's schedule brought no usable response."""
+    return history.missed_runs(responses(spark, tables_dir))
 
 
 def read_landed_stream(spark: SparkSession, landing: str) -> DataFrame:

@@ -25,9 +25,14 @@ def _unpivot(gold: DataFrame, col_of, value_name: str, assets: Sequence[str]) ->
     ).select("exact_time", F.regexp_replace("asset", r"_(price|vol)$", "").alias("asset"), value_name)
 
 
+def price_points(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """(time, asset, price), one per Gold row and asset."""
+    return _unpivot(gold, price_col, "price", assets)
+
+
 def price_history(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """(time, asset, price) points, one per Gold row and asset; empty with fewer than two rows."""
-    points = _unpivot(gold, price_col, "price", assets)
+    points = price_points(gold, assets)
     return points.where(_has_two_rows(gold))
 
 
@@ -37,7 +42,7 @@ def hourly_price_bars(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -
     Prices without a time, and missing prices, do not count.  Equal times are
     told apart by the price.
     """
-    points = _unpivot(gold, price_col, "price", assets).where("exact_time IS NOT NULL AND price IS NOT NULL")
+    points = price_points(gold, assets).where("exact_time IS NOT NULL AND price IS NOT NULL")
     order = F.struct("exact_time", "price")
     return points.groupBy("asset", F.date_trunc("hour", "exact_time").alias("hour_start")).agg(
         F.min(order)["price"].alias("first_price"),
@@ -75,7 +80,7 @@ def price_pct_of_max(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) ->
     """
     tops = max_prices(gold, assets)
     top_of_asset = F.coalesce(*[F.when(F.col("asset") == a, tops.getField(a)) for a in assets])
-    points = _unpivot(gold, price_col, "price", assets)
+    points = price_points(gold, assets)
     return points.select("exact_time", "asset", "price", pct_of_max(F.col("price"), top_of_asset).alias("pct_of_max"))
 
 

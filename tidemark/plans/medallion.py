@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_date
 from tidemark.operators.ingest import DEFAULT_PREFIX, DEFAULT_SOURCE, envelopes
 from tidemark.operators.layers import to_gold, to_silver
 from tidemark.schemas import DEFAULT_ASSETS
@@ -31,15 +32,22 @@ def landing_dir(bronze_dir: str) -> str:
     return f"{bronze_dir.rstrip('/')}/{LANDING_FOLDER}"
 
 
-def _landed_polls(spark: SparkSession, bronze_dir: str, days: DataFrame) -> DataFrame:
-    """Poll ids already landed on the given capture days (only those day folders are read)."""
+def _landed_polls(spark: SparkSession, bronze_dir: str, responses: DataFrame) -> DataFrame:
+    """Poll ids already landed on the capture days of ``responses``; only those day folders are read.
+
+    The list of days is short, whatever the number of responses.
+    """
     try:
         landed = spark.read.schema(_LANDED_SCHEMA).json(landing_dir(bronze_dir))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
             raise
         return spark.createDataFrame([], _LANDED_SCHEMA).select("poll_id")
-    return landed.join(days, landed["ingest_date"].eqNullSafe(days["day"]), "left_semi").select("poll_id")
+    days = [row[0] for row in responses.select(utc_date("fetched_at")).distinct().collect()]
+    known = F.col("ingest_date").isin([day for day in days if day is not None])
+    if None in days:
+        known = known | F.col("ingest_date").isNull()
+    return landed.where(known).select("poll_id")
 
 
 def land_responses(
@@ -60,8 +68,7 @@ def land_responses(
     new = envelopes(responses, source=source, prefix=prefix).withColumn(
         "ingest_date", F.to_date(F.col("ingestion_timestamp").substr(1, 10))
     )
-    days = new.select(F.col("ingest_date").alias("day")).distinct()
-    fresh = new.join(_landed_polls(spark, bronze_dir, days), "poll_id", "left_anti")
+    fresh = new.join(_landed_polls(spark, bronze_dir, responses), "poll_id", "left_anti")
     cols = ["source", "ingestion_timestamp", "raw_payload", "poll_id", "object_key", "ingest_date"]
     # Materialise once: the anti-join reads the folder this job appends to.
     staged = fresh.select(*cols).checkpoint(eager=True)

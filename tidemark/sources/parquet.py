@@ -18,13 +18,14 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     With ``partition_by`` every file holds one value of those columns (NULL
     forms its own folder).  Rows are range-partitioned on the partition columns
     first, so one day never spreads over many small files and a hot day is
-    still split over several tasks.
+    still split over several tasks, as are rows without a time.
     """
     writer = df
     if partition_by:
         order = [F.col(c).asc_nulls_first() for c in partition_by]
         if "exact_time" in df.columns:
             order.append(F.col("exact_time").asc_nulls_first())
+        order.append(F.xxhash64(*df.columns))
         writer = df.repartitionByRange(*order)
     w = writer.write.mode("overwrite")
     if partition_by:
