@@ -211,8 +211,10 @@ def _merge_classes(classes: DataFrame, merged: DataFrame) -> DataFrame:
 def _rivals(compared: DataFrame) -> DataFrame:
     """Pairs still to compare among the partners of one hub.
 
-    If x is not linked with the hub but with y, then x and y share a shingle
-    that the hub lacks.  So the partners are grouped by such shingles, and in
+    If x is not linked with the hub but with y, then x and y mostly share a
+    shingle that the hub lacks; only where the hub is longer can it hold all
+    they share, and then another bucket must bring them together.  So the
+    partners are grouped by such shingles, and in
     each group the smallest id becomes the next hub.  Ids of hubs only grow, so
     this ends; groups of partners that all are linked with the hub need nothing.
     """
