@@ -1,9 +1,10 @@
 """Runnable jobs over a folder of source tables.
 
 Each job takes a ``SparkSession`` and the folder holding the source tables
-(``quote_responses``, ``bronze_objects``, ``bronze_batches``,
-``legacy_snapshots``, one Parquet dataset each) and returns a DataFrame.  Jobs that write tables write into fresh
-folders under the session's shared work folder (``spark.checkpoint.dir``).
+(``quote_responses``, ``bronze_objects``, ``bronze_batches``, ``legacy_snapshots``,
+``landing_runs``, one Parquet dataset each) and returns a DataFrame.  Jobs that
+write tables write into fresh folders under the session's shared work folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tidemark.functions.time import iso_timestamp, object_key, timestamp_label,
 from tidemark.functions.time import parse_exact_time as parse_time
 from tidemark.operators import history, ingest, kpis, series
 from tidemark.operators.layers import flatten_quotes, to_gold, to_silver, total_volume
+from tidemark.plans.ledger import land_runs
 from tidemark.plans.medallion import land_responses, landing_dir, rebuild_gold
 from tidemark.schemas import DEFAULT_ASSETS, price_col, vol_col
 from tidemark.session import prepare, scratch_path
@@ -139,6 +141,12 @@ def ingest_responses_to_bronze(
     return read_landed(spark, bronze_dir)
 
 
+def bronze_landing_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landing run was handed, landed and wrote, so that reruns can be audited."""
+    runs, folders = load(spark, tables_dir, "landing_runs"), ("bronze", "ledger", "landed")
+    return land_runs(spark, runs, responses(spark, tables_dir), *[scratch_path(spark, f) for f in folders])
+
+
 def read_landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Envelopes landed by ``land_responses``, with the payload as JSON text."""
     schema = "poll_id bigint, object_key string, source string, ingestion_timestamp string, raw_payload string"

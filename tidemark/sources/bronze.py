@@ -2,8 +2,9 @@
 
 Bronze is append-only JSON.  A Bronze file holds envelopes as JSON Lines (one
 compact envelope per line); files written by the original single-poll ingester
-hold one envelope each.  Only names ending in ``.json`` are Bronze files, so
-leftover partial uploads (``.json.tmp``) are never read.
+hold one envelope each.  Only names ending in ``.json``, or in ``.txt`` as Spark's
+text writer names them, are Bronze files, so leftover partial uploads
+(``.json.tmp``) are never read.
 
 Two physical forms are supported with the same parse:
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json import is_json_object, parse_envelope
 
-BRONZE_GLOB = "*.json"
+BRONZE_GLOB = "*.{json,txt}"
 
 # A file source ignores files dated this far before the newest one it has seen.
 # Restored or backfilled files keep old dates, so the limit lies beyond any history.
@@ -50,17 +51,27 @@ def _text_lines(reader, path: str) -> DataFrame:
         reader.format("text")
         .option("pathGlobFilter", BRONZE_GLOB)
         .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .load(path)
     )
 
 
-def _lines_to_envelopes(lines: DataFrame) -> DataFrame:
-    lines = lines.select(
+def _records(lines: DataFrame) -> DataFrame:
+    """Lines that hold more than white space, without outer white space."""
+    return lines.select(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.col("value"),
-    ).where(F.trim(F.col("value")) != "")
-    return _envelopes(lines, "value", ("object_key", "last_modified"))
+        F.trim(F.col("value"), F.lit(" \t\r")).alias("record"),
+    ).where("record != ''")
+
+
+def _lines_to_envelopes(lines: DataFrame) -> DataFrame:
+    return _envelopes(_records(lines), "record", ("object_key", "last_modified"))
+
+
+def bronze_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of every Bronze file under ``path`` as text, with its file in ``object_key``."""
+    return _records(_text_lines(spark.read, path)).select("object_key", "record")
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
