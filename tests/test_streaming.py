@@ -80,6 +80,11 @@ def test_live_recent_keeps_ten_newest(spark):
     got = refresh.read_recent(spark, table).orderBy("rank").collect()
     assert [r["rank"] for r in got] == list(range(1, 11))
     assert got[0]["bitcoin_price"] == 1.0 and got[1]["bitcoin_price"] == 111.0
+    _land(bronze, "later.json", _envelope("2024-03-03T00:00:00+00:00", 2))
+    refresh.live_recent(spark, refresh.gold_stream(spark, [bronze]), table, ckpt)
+    got = refresh.read_recent(spark, table).orderBy("rank").collect()
+    assert [r["bitcoin_price"] for r in got[:3]] == [2.0, 1.0, 111.0] and len(got) == 10
+    assert spark.read.parquet(table).count() == 20
 
 
 def test_ingest_stream_lands_each_poll_once(spark):

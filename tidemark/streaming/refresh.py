@@ -10,7 +10,7 @@
 * ``live_figures``: the headline aggregate over a Gold stream, rewritten
   whole after every batch; its state is one row, whatever the history length.
 * ``live_recent``: the ten newest snapshots, merged batch by batch into a small
-  versioned table, so a replayed batch recomputes the same result.
+  table of two slots, so a replayed batch recomputes the same result.
 
 There is no watermark anywhere: a snapshot counts however late it lands,
 including a backfilled file older than everything seen so far.
@@ -33,9 +33,23 @@ from tidemark.session import prepare
 from tidemark.sources.bronze import MAX_FILE_AGE, bronze_stream
 
 
-def _versioned_gold(assets: Sequence[str]) -> T.StructType:
-    """Gold columns plus the version of the recent-snapshots table."""
-    return T.StructType([*gold_schema(assets).fields, T.StructField("version", T.LongType())])
+# State grows with every landed poll, so it lives on disk instead of in executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _recent_slots(spark: SparkSession, table_dir: str, assets: Sequence[str]) -> DataFrame:
+    """Both slots of the recent-snapshots table: Gold columns, version and slot.
+
+    A slot replaced while it is read is skipped; the other one is complete.
+    """
+    extra = [T.StructField("version", T.LongType()), T.StructField("slot", T.LongType())]
+    schema = T.StructType([*gold_schema(assets).fields, *extra])
+    return spark.read.schema(schema).option("ignoreMissingFiles", "true").parquet(table_dir)
+
+
+def _rows_of_version(slots: DataFrame, version: int | None, assets: Sequence[str]) -> DataFrame:
+    chosen = F.lit(version).cast("long")
+    return slots.where((F.col("slot") == chosen % 2) & (F.col("version") == chosen)).select(*gold_schema(assets).fieldNames())
 
 
 def _trigger(writer, trigger: str | None):
@@ -111,10 +125,10 @@ def ingest_stream(
 
     Accepted polls are deduplicated on ``poll_id`` with streaming state, so a
     copy arriving in any later batch is dropped; the JSON file sink writes one
-    envelope per line and commits each batch in its log.  At large scale run
-    it with the RocksDB state store, since the state holds every landed poll id.
+    envelope per line and commits each batch in its log.  The state holds every
+    landed poll id, in a RocksDB store.
     """
-    prepare(spark)
+    prepare(spark).conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     arriving = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(RESPONSES).parquet(responses_dir)
     polls = ingest.accepted(arriving).dropDuplicates(["poll_id"])
     env = ingest.envelopes(polls, source=source, prefix=prefix, dedupe=False)
@@ -173,12 +187,12 @@ def live_recent(
     trigger: str | None = None,
     assets: Sequence[str] = DEFAULT_ASSETS,
 ) -> StreamingQuery:
-    """Keep the ``n`` newest snapshots of a Gold stream in a versioned table.
+    """Keep the ``n`` newest snapshots of a Gold stream in a table of two slots.
 
     Batch ``b`` merges its rows with the version left by the latest earlier
-    batch and writes version ``b`` (replacing only that version), so a batch
-    replayed after a failure gives the same version.  Each version holds at
-    most ``n`` rows.
+    batch and writes version ``b`` into slot ``b % 2``, so the version before it
+    stays readable and a batch replayed after a failure gives the same version.
+    The table holds at most ``2 * n`` rows, however many batches have run.
     """
     prepare(spark)
     order = series.tie_order(assets, descending=True)
@@ -189,10 +203,9 @@ def live_recent(
         rows = batch.where(F.col("exact_time").isNotNull()).select(*gold_schema(assets).fieldNames())
         if previous is not None:
             rows = rows.unionByName(previous)
-        top = rows.orderBy(*order).limit(n).withColumn("version", F.lit(batch_id).cast("long"))
-        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(
-            table_dir
-        )
+        version = F.lit(batch_id).cast("long")
+        top = rows.orderBy(*order).limit(n).withColumns({"version": version, "slot": version % 2})
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(table_dir)
 
     query = _trigger(
         gold.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), trigger
@@ -206,19 +219,17 @@ def _previous_version(
     spark: SparkSession, table_dir: str, batch_id: int, assets: Sequence[str]
 ) -> DataFrame | None:
     try:
-        versions = spark.read.schema(_versioned_gold(assets)).parquet(table_dir)
+        slots = _recent_slots(spark, table_dir, assets)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
             raise
         return None
-    earlier = versions.where(F.col("version") < batch_id)
-    last = earlier.agg(F.max("version")).scalar()
-    return earlier.where(F.col("version") == last).select(*gold_schema(assets).fieldNames())
+    last = slots.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+    return _rows_of_version(slots, last, assets)
 
 
 def read_recent(spark: SparkSession, table_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """The latest version of the recent-snapshots table, ranked 1..n."""
-    versions = spark.read.schema(_versioned_gold(assets)).parquet(table_dir)
-    last = versions.agg(F.max("version")).scalar()
-    latest = versions.where(F.col("version") == last).select(*gold_schema(assets).fieldNames())
-    return series.recent_snapshots(latest, assets)
+    slots = _recent_slots(spark, table_dir, assets)
+    last = slots.agg(F.max("version")).first()[0]
+    return series.recent_snapshots(_rows_of_version(slots, last, assets), assets)
