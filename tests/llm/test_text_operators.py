@@ -127,6 +127,21 @@ def test_toxicity_learns_words_and_stems(spark):
     assert found[900].evidence and not found[901].evidence
 
 
+@pytest.mark.parametrize("toxic_of_ten", [5, 8])
+def test_toxicity_when_half_or_more_examples_are_toxic(spark, toxic_of_ten):
+    # The insult is made up for this test.
+    rng = random.Random(2)
+    rows = []
+    for i in range(300):
+        words = [rng.choice(("rano", "teki", "mosel", "livun", "tedra")) for _ in range(20)]
+        rows.append((i, " ".join(words + ["grolk"] * (i % 10 < toxic_of_ten)), None, "x"))
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 < toxic_of_ten).cast("int").alias("toxic"))
+    index = fit_toxicity_index(docs, labels.where("doc_id < 200"))
+    found = score_toxicity(docs.where("doc_id >= 200"), index).collect()
+    assert all((r.toxicity >= 0.7) == (r.doc_id % 10 < toxic_of_ten) for r in found)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x")], DOCS)
     index = fit_toxicity_index(docs, spark.createDataFrame([], "doc_id long, toxic int"))

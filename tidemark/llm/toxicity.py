@@ -93,8 +93,9 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); rows with
     a null in either, and labels without a document, are not used.  Of more than
     ``examples`` labelled rows, those with the smallest hashed ids are taken, each
-    whole.  The vector space has the terms that toxic examples use more often than
-    chance explains, given how many terms were tried.
+    whole.  The vector space has the terms whose odds of a toxic example are more
+    than twice the odds among all examples, and further from them than chance
+    explains, given how many terms were tried.
     """
     work_root(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
@@ -117,7 +118,7 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
         hit * F.log(F.greatest(hit, F.lit(1)) / (seen * rate)) + miss * F.log(F.greatest(miss, F.lit(1)) / (seen * (1 - rate)))
     )
     strong = (
-        used.where((F.col("key") != 0) & (hit > 2 * rate * seen) & (surprise > 2 * math.log(tried)))
+        used.where((F.col("key") != 0) & (hit * (1 - rate) > 2 * rate * miss) & (surprise > 2 * math.log(tried)))
         .orderBy(surprise.desc(), "key")
         .limit(terms)
         .toArrow()
