@@ -1,5 +1,6 @@
 """Near duplicates, fingerprints, licences, languages and toxicity on small made-up texts."""
 
+import math
 import random
 
 import pytest
@@ -142,6 +143,14 @@ def test_toxicity_when_half_or_more_examples_are_toxic(spark, toxic_of_ten):
     assert all((r.toxicity >= 0.7) == (r.doc_id % 10 < toxic_of_ten) for r in found)
 
 
+def test_toxicity_counts_rarity_over_all_documents(spark):
+    # The insult is made up for this test.
+    docs = spark.createDataFrame([(i, "grolk" if i % 4 == 0 or i >= 100 else "rano", None, "x") for i in range(300)], DOCS)
+    labels = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    index = fit_toxicity_index(docs, labels)
+    assert index.idf == pytest.approx([1 + math.log(301 / 226)] * len(index.terms)) and len(index.terms)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x")], DOCS)
     index = fit_toxicity_index(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -95,12 +95,14 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     ``examples`` labelled rows, those with the smallest hashed ids are taken, each
     whole.  The vector space has the terms whose odds of a toxic example are more
     than twice the odds among all examples, and further from them than chance
-    explains, given how many terms were tried.
+    explains, given how many terms were tried; how rare each is counts over all
+    of ``docs`` with a text.
     """
     work_root(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).dropDuplicates(["doc_id"])
-    sample = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
+    sample = texts.join(F.broadcast(chosen), "doc_id")
     used = (
         sample.mapInArrow(_document_terms, "key long, n long, toxic long")
         .groupBy("key")
@@ -125,7 +127,10 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     )
     keys = np.sort(strong["key"].to_numpy().astype(np.int64).view(np.uint64))
     vectors = sample.mapInArrow(_example_vectors(keys), "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow()
-    return _index(keys, vectors, rate, n)
+    uses = texts.select("text").mapInArrow(_document_frequencies(keys), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    sizes = np.zeros(len(keys) + 1)
+    sizes[uses["term"].to_numpy()] = uses["n"].to_numpy()
+    return _index(keys, np.log((sizes[-1] + 1) / (sizes[:-1] + 1)) + 1, vectors, rate, n)
 
 
 def _term_keys(found: Words) -> np.ndarray:
@@ -192,6 +197,21 @@ def _places(keys: np.ndarray, wanted: np.ndarray, beside: np.ndarray) -> tuple[n
     return beside[same], places[same]
 
 
+def _document_frequencies(keys: np.ndarray):
+    """How many documents of a batch use each term; the place after the last term counts all."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = np.zeros(len(keys) + 1, np.int64)
+            uses[-1] = batch.num_rows
+            for _, terms, _ in _vectors(keys, batch.column(0)):
+                uses[terms] += 1
+            used = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], names=["term", "n"])
+
+    return run
+
+
 def _example_vectors(keys: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,13 +224,11 @@ def _example_vectors(keys: np.ndarray):
     return run
 
 
-def _index(keys: np.ndarray, vectors: pa.Table, rate: float, n: int) -> ExampleIndex:
+def _index(keys: np.ndarray, idf: np.ndarray, vectors: pa.Table, rate: float, n: int) -> ExampleIndex:
     vectors = vectors.sort_by("doc_id")
     rows = list(zip(vectors["terms"].to_pylist(), vectors["counts"].to_pylist()))
     # Examples with the same leading terms lie together, so that block bounds are tight.
     order = sorted(range(len(rows)), key=lambda i: (rows[i][0], i))
-    sizes = np.bincount(np.concatenate([np.zeros(0, int), *(t for t, _ in rows)]).astype(int), minlength=len(keys))
-    idf = np.log((n + 1) / (sizes + 1)) + 1
     blocks = max(1, -(-len(rows) // BLOCK))
     entries = []
     for place, i in enumerate(order):
