@@ -91,17 +91,19 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     """Index labelled documents as examples.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); rows with
-    a null in either, and labels without a document, are not used.  Of more than
-    ``examples`` labelled rows, those with the smallest hashed ids are taken, each
-    whole.  The vector space has the terms whose odds of a toxic example are more
+    a null in either, and labels without a document, are not used; a document
+    labelled more than once is toxic if any label says so.  Of more than
+    ``examples`` labelled documents, those with the smallest hashed ids are taken,
+    each whole.  The vector space has the terms whose odds of a toxic example are more
     than twice the odds among all examples, and further from them than chance
     explains, given how many terms were tried; how rare each is counts over all
     of ``docs`` with a text.
     """
     work_root(docs.sparkSession)
-    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).dropDuplicates(["doc_id"])
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
+    labelled = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).checkpoint()
     sample = texts.join(F.broadcast(chosen), "doc_id")
     used = (
         sample.mapInArrow(_document_terms, "key long, n long, toxic long")
