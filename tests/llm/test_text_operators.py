@@ -108,6 +108,17 @@ def test_language_without_examples(spark):
     assert identify_language(docs, fit_language_model(docs)).first().lang_pred == "und"
 
 
+def test_language_learned_from_short_texts(spark):
+    texts = {"en": ("the old house", "where is the key"), "de": ("das alte Haus", "wo ist der Schlüssel"), "xx": ("12 — 7",)}
+    rows = [(i, text, lang, "x") for i, (lang, text) in enumerate([(k, t) for k, own in texts.items() for t in own] * 20)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = fit_language_model(docs)
+    assert model.languages == ["de", "en"]
+    found = identify_language(docs.where("lang <> 'xx'"), model).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+    assert fit_language_model(docs.where("lang = 'xx'")).languages == []
+
+
 def test_toxicity_learns_words_and_stems(spark):
     # The insults are made up for this test.
     rng = random.Random(1)
@@ -151,6 +162,14 @@ def test_toxicity_counts_rarity_over_all_documents(spark):
     assert index.idf == pytest.approx([1 + math.log(301 / 226)] * len(index.terms)) and len(index.terms)
 
 
+def test_toxicity_limit_counts_labelled_documents_once(spark):
+    # The insult is made up for this test.
+    docs = spark.createDataFrame([(i, None if i >= 40 else "grolk" if i % 2 else "rano", None, "x") for i in range(80)], DOCS)
+    labels = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    index = fit_toxicity_index(docs, labels.unionByName(labels), examples=40)
+    assert index.base_rate == 20.5 / 41
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x")], DOCS)
     index = fit_toxicity_index(docs, spark.createDataFrame([], "doc_id long, toxic int"))

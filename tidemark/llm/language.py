@@ -19,6 +19,8 @@ TABLE_BITS = 17
 #: Labelled documents per language that the model is fitted on at most.  Up to 1000, Spark
 #: cuts each language to this number before the shuffle, so no task gets all rows of one.
 DOCUMENTS_PER_LANGUAGE = 1000
+#: Spans used of each training document at most, spread over its whole length.
+SPANS_PER_DOCUMENT = 6
 #: Training sequences are this many words long and switch languages about every eight words.
 SPAN, SEQUENCE = 8, 64
 
@@ -42,13 +44,17 @@ def fit_language_model(
     language_column: str = "lang",
     id_column: str = "doc_id",
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+    spans_per_document: int = SPANS_PER_DOCUMENT,
 ) -> LanguageModel:
     """Fit the field on a bounded sample of labelled documents.
 
     For each language the ``documents_per_language`` documents with the smallest
-    hashed ids are taken, whole.  Their words are cut into short spans, and spans
-    of different languages are strung together, so the transition weights learn
-    what a switch of languages costs.  Rows without language or text are not used.
+    hashed ids are taken.  Their words are cut into spans of eight, of which each
+    document gives ``spans_per_document`` at most, spread over its length; a text
+    of fewer words is one span, padded.  Spans of different languages are strung
+    together, so the transition weights learn what a switch of languages costs.
+    Rows without language or text are not used, and a language without any letter
+    is not part of the model.
     """
     labelled = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
@@ -60,7 +66,8 @@ def fit_language_model(
         .distinct()
     )
     sample = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("label"))
-    spans = sample.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_spans, "label string, spans array<int>")
+    sample = sample.where(F.col("text").rlike(r"\p{L}"))
+    spans = sample.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_spans(spans_per_document), "label string, spans array<int>")
     rows = spans.toArrow()
     languages = sorted(set(rows["label"].to_pylist()))
     if not languages:
@@ -76,29 +83,33 @@ def fit_language_model(
 
 #: Character trigrams used of each training word; prediction sums all of a word's.
 _GRAMS = 12
-#: Spans kept of each training document, spread over its whole length.
-_SPANS_PER_DOCUMENT = 6
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Feature rows of word spans spread evenly over each document."""
-    for batch in batches:
-        lists = []
-        for _, data, offsets in slices(pc.utf8_lower(batch.column(0))):
-            found = words(data, offsets, LETTERS)
-            affixes = _word_features(found)
-            grams, per_word = _gram_features(found)
-            ends = np.cumsum(per_word)
-            for start, count in zip(np.cumsum(found.counts) - found.counts, found.counts):
-                spans = count // SPAN
-                rows = []
-                for k in np.unique(np.linspace(0, spans - 1, min(spans, _SPANS_PER_DOCUMENT)).astype(int)) if spans else []:
-                    for w in range(start + k * SPAN, start + (k + 1) * SPAN):
-                        own = grams[ends[w] - per_word[w] : ends[w]][:_GRAMS]
-                        rows.append(np.concatenate((affixes[w], own, np.full(_GRAMS - len(own), -1))))
-                lists.append(np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32))
-        if lists:
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(lists, pa.list_(pa.int32()))], names=["label", "spans"])
+def _spans(most: int):
+    """Feature rows of up to ``most`` word spans spread evenly over each document; -1 stands for no feature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for _, data, offsets in slices(pc.utf8_lower(batch.column(0))):
+                found = words(data, offsets, LETTERS)
+                affixes = _word_features(found)
+                grams, per_word = _gram_features(found)
+                ends = np.cumsum(per_word)
+                for start, count in zip(np.cumsum(found.counts) - found.counts, found.counts):
+                    spans = max(count // SPAN, min(count, 1))
+                    rows = []
+                    for k in np.unique(np.linspace(0, spans - 1, min(spans, most)).astype(int)) if spans else []:
+                        for w in range(start + k * SPAN, start + min((k + 1) * SPAN, count)):
+                            own = grams[ends[w] - per_word[w] : ends[w]][:_GRAMS]
+                            rows.append(np.concatenate((affixes[w], own, np.full(_GRAMS - len(own), -1))))
+                    if 0 < count < SPAN:
+                        rows.append(np.full((SPAN - count) * len(rows[0]), -1))
+                    lists.append(np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32))
+            if lists:
+                yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(lists, pa.list_(pa.int32()))], names=["label", "spans"])
+
+    return run
 
 
 def _slot(values: np.ndarray, kind: int) -> np.ndarray:
