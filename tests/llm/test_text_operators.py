@@ -87,6 +87,22 @@ def test_licenses(spark):
     assert 1 - (1 - 0.2**2) ** band_count(0.2, 0.99, rows=2) >= 0.99
 
 
+def test_license_versions(spark):
+    notice = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-3.0-or-later": notice.format("General", "3"),
+        "GPL-2.0-or-later": notice.format("General", "2"),
+        "LGPL-2.0-or-later": notice.format("Library General", "2"),
+        "LGPL-2.1-or-later": notice.format("Lesser General", "2.1"),
+        "GPL-2.0": "It is licensed under the GNU General Public License, version 2",
+        "LGPL-2.1": "It is licensed under the GNU Lesser General Public License, version 2.1",
+        "GPL": "This work is licensed under the GNU General Public License",
+    }
+    docs = spark.createDataFrame([(i, text, "en", "x") for i, text in enumerate(texts.values())], DOCS)
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    assert found == list(enumerate(texts))
+
+
 @pytest.fixture(scope="module")
 def small(spark, sf_small):
     return spark.read.parquet(f"{sf_small}/documents.parquet"), spark.read.parquet(f"{sf_small}/labels.parquet")

@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common licence notices and key sentences of licence texts, by SPDX identifier.
-TEMPLATES = {
+
+def _gnu_notices() -> dict[str, list[str]]:
+    """Notices of every GPL and LGPL version; those without a known version are plain GPL or LGPL."""
+    notices = {}
+    for family, name, versions in (("GPL", "General", "1 2 3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2 2.1 3")):
+        law = f"{{the GNU {name} Public License"
+        notices.setdefault(family, []).append(f"Licensed under {law}}}")
+        for number in versions.split():
+            full = number if "." in number else f"{number}.0"
+            only, later = notices.setdefault(f"{family}-{full}", []), notices.setdefault(f"{family}-{full}-or-later", [])
+            for form in sorted({f"{word}{n}" for word in ("version ", "v") for n in (number, full)}):
+                only += [f"{lead} under {law}, {form}}}" for lead in ("This work is licensed", "Licensed")]
+                later += [f"Licensed under {law}, {form} or {end}}}" for end in ("later", "any later version")]
+            terms = f"under the terms of {law} as published by the Free Software Foundation;"
+            only.append(f"{terms} version {number} of the License}}")
+            later += [f"{terms} either version {number}{of}, or (at your option) any later version}}" for of in ("", " of the License")]
+    return notices
+
+
+#: Common licence notices and key sentences of licence texts, by SPDX identifier.  Words in
+#: braces must occur as they stand; they hold the name and version where licences differ in little else.
+TEMPLATES = _gnu_notices() | {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "GPL-2.0-or-later": [
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"
-        " of the License, or (at your option) any later version"
-    ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
@@ -70,7 +86,9 @@ def find_licenses(
     a piece of a template when a MinHash band agrees; the bands are as many as
     ``band_count`` asks for.  The template's share of shingles found around the
     window then decides.  Windows without any template shingle can't agree in a
-    band and are left out before hashing.  A null or empty text has no licence;
+    band and are left out before hashing.  Words of a template in braces (five at
+    least) must occur without a gap, and of several such runs that begin at one
+    place only the longest counts.  A null or empty text has no licence;
     repeated rows count once; other columns are ignored.
     """
     bands = band_count(LEAST_SIMILARITY, CERTAINTY)
@@ -79,8 +97,11 @@ def find_licenses(
     # The templates are the caller's short list, so their shingles fit in the plan.
     shingles = sorted({h for row in known.select("shingles").collect() for h in row[0]})
     wanted = F.array(*[F.lit(h).cast("long") for h in shingles])
-    pieces = known.select("license", "shingles", F.explode(_windows(F.col("shingles"), F.sequence(F.lit(0), F.floor((F.size("shingles") - 1) / (WINDOW // 2)).cast("int")))).alias("piece"))
-    pieces = pieces.select("license", F.col("shingles").alias("template"), F.explode(_bands(F.col("piece.window"), bands)).alias("key"))
+    numbers = F.sequence(F.lit(0), F.floor((F.size("shingles") - 1) / (WINDOW // 2)).cast("int"))
+    # The end of a fixed run tells it from its kin, so only windows with that end need to meet it.
+    ends = F.array(F.struct(F.lit(0).alias("start"), F.slice("fixed", -1, 1).alias("window")))
+    pieces = known.select("license", "shingles", "fixed", "lead", F.explode(F.when(F.size("fixed") > 0, ends).otherwise(_windows(F.col("shingles"), numbers))).alias("piece"))
+    pieces = pieces.select("license", F.col("shingles").alias("template"), "fixed", "lead", F.explode(_bands(F.col("piece.window"), bands)).alias("key"))
 
     hashed = docs.select("doc_id", _shingles(F.coalesce("text", F.lit(""))).alias("hashes")).where(F.arrays_overlap("hashes", wanted))
     places = F.filter(F.transform("hashes", lambda h, i: F.when(F.array_contains(wanted, h), i)), lambda i: i.isNotNull())
@@ -95,11 +116,21 @@ def find_licenses(
     around = F.slice("hashes", first + 1, size * 2 + WINDOW)
     share = F.size(F.array_intersect("template", around)) / F.size(F.array_distinct("template"))
     place = first + F.array_min(F.filter(F.transform("template", lambda h: F.array_position(around, h)), lambda p: p > 0)) - 1
+    run = F.size("fixed")
+    runs = F.filter(F.sequence(F.lit(1), F.size(around)), lambda i: F.slice(around, i, run) == F.col("fixed"))
+    found = met.select(
+        "doc_id", "license", "template", "lead", "hashes", run.alias("run"), share.alias("containment"), place.cast("long").alias("word"),
+        F.explode(F.when(run > 0, F.transform(runs, lambda i: first + i - 1)).otherwise(F.array(F.lit(-1)))).alias("at"),
+    ).where(F.col("containment") >= containment)
+    begin = F.col("at") - F.col("lead")
+    led = (begin >= 0) & (F.slice("hashes", F.greatest(begin, F.lit(0)) + 1, F.col("lead")) == F.slice("template", 1, F.col("lead")))
+    word = F.when(F.col("run") == 0, F.col("word")).otherwise(F.when(led, begin).otherwise(F.col("at"))).cast("long")
+    best = F.min(F.struct((-F.col("run")).alias("run"), word.alias("word"), (-F.col("containment")).alias("missing"), "license"))
     return (
-        met.select("doc_id", "license", share.alias("containment"), place.cast("long").alias("word"))
-        .where(F.col("containment") >= containment)
-        .groupBy("doc_id", "license")
-        .agg(F.min("word").alias("word"), F.max("containment").alias("containment"))
+        found.groupBy("doc_id", "at", F.when(F.col("run") == 0, F.col("license")).alias("own"))
+        .agg(best.alias("best"))
+        .groupBy("doc_id", F.col("best.license").alias("license"))
+        .agg(F.min("best.word").alias("word"), F.max(-F.col("best.missing")).alias("containment"))
     )
 
 
@@ -110,5 +141,11 @@ def _windows(hashes: Column, numbers: Column) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    rows = [(name, text) for name, texts in templates.items() for text in texts]
-    return spark.createDataFrame(rows, "license string, text string").select("license", _shingles(F.col("text")).alias("shingles"))
+    rows = []
+    for name, texts in templates.items():
+        for text in texts:
+            before, _, rest = text.partition("{")
+            rows.append((name, text, rest.partition("}")[0], len(re.findall(r"[^\W_]+", before)) if rest else 0))
+    fixed = F.when(F.col("fixed") != "", _shingles(F.col("fixed"))).otherwise(F.array().cast("array<long>"))
+    table = spark.createDataFrame(rows, "license string, text string, fixed string, lead int")
+    return table.select("license", _shingles(F.col("text")).alias("shingles"), fixed.alias("fixed"), "lead")
