@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from tidemark.llm.language import fit_language_model, identify_language
 from tidemark.llm.licenses import find_licenses
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.repeated_text import remove_repeats
 from tidemark.llm.toxicity import fit_toxicity_index, score_toxicity
+from tidemark.llm.vector_codes import encode_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +81,28 @@ def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     cells = mixing.token_cells(docs, axes)
     rates = mixing.sampling_rates(cells, mixing.flattened_targets(cells, list(axes)))
     return mixing.sample_mixture(docs, rates, axes).select("doc_id", "source", "lang", "rate", "sampled")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with each one's error and that of all vectors of its label."""
+    vectors = _table(spark, folder, "embeddings").withColumn("vector", vector_search.quantised("embedding"))
+    codes, books = encode_vectors(vectors.select("vec_id", "label", "vector"))
+    codes = codes.checkpoint()
+    totals = codes.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = remove_repeats(_table(spark, folder, "documents"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
