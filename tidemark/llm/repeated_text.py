@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import settled
 from tidemark.llm.text import mix, slices
-from tidemark.session import work_root
+from tidemark.session import scratch_path, work_root
 
 #: Bytes of an anchor's gram; a power of two.
 GRAM = 32
@@ -29,7 +29,7 @@ TASK_PLACES, GRAM_PLACES = 16_384, 4_096
 #: Repeated stretches sent to every executor at most; more are matched with a shuffle.
 BROADCAST_STRETCHES = 1_000_000
 
-_ANCHORS = "id long, key array<long>, place array<int>, first array<int>, last array<int>"
+_ANCHORS = "id long, key array<long>, place array<int>, first array<int>, last array<int>, start array<int>, end array<int>"
 _WINDOWS = "id long, key long, n long, place int, first int, last int, text binary"
 
 
@@ -58,21 +58,27 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     windows = texts.join(places, "id").mapInArrow(lambda batches: _windows(batches, length), _WINDOWS)
 
     groups = repeated.agg(F.sum("n"), F.max("n")).first()
-    found, few = None, windows
+    found = anchors.select("id", F.inline(F.arrays_zip("start", "end"))).select("id", F.col("start").cast("long"), F.col("end").cast("long"))
     if (groups[1] or 0) > GRAM_PLACES:
-        windows = windows.checkpoint()
-        found, split = _split_large_groups(windows.where(F.col("n") > GRAM_PLACES), length)
-        few = windows.where(F.col("n") <= GRAM_PLACES).unionByName(split)
+        # Windows of one text overlap, so compressed files take less room than a checkpoint.
+        path = scratch_path(docs.sparkSession, "windows")
+        windows.write.option("compression", "zstd").parquet(path)
+        windows = docs.sparkSession.read.parquet(path)
+        in_large, split = _split_large_groups(windows.where(F.col("n") > GRAM_PLACES), length)
+        found, windows = found.unionByName(in_large), windows.where(F.col("n") <= GRAM_PLACES).unionByName(split)
     tasks = 1 + (groups[0] or 0) // TASK_PLACES
-    few = few.select("key", "id", "place", "first", "last", "text").repartition(tasks, "key")
-    stretches = few.mapInArrow(lambda batches: _repeats(batches, length), "id long, start long, end long")
-    if found is not None:
-        stretches = stretches.unionByName(found)
-    return _cut(docs, stretches, id_column, text_column)
+    windows = windows.select("key", "id", "place", "first", "last", "text").repartition(tasks, "key")
+    stretches = windows.mapInArrow(lambda batches: _repeats(batches, length), "id long, start long, end long")
+    return _cut(docs, stretches.unionByName(found), id_column, text_column)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Per text its anchors: the gram's hash, its place, and the first and last start of the strings it stands for."""
+    """Per text its anchors: the gram's hash, its place, and the first and last start of the strings it stands for.
+
+    Text that repeats a few words over and over has an anchor in each repetition,
+    all with equal strings.  One of them is kept, and the stretch they cover is
+    returned as ``start`` and ``end``.
+    """
     reach = length - GRAM + 1
     for batch in batches:
         for row, data, offsets in slices(batch.column(1)):
@@ -97,12 +103,18 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             place, own = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64), own[inside]
             new = np.flatnonzero(np.concatenate((np.ones(min(1, len(place)), bool), (place[1:] != place[:-1]) | (own[1:] != own[:-1]))))
             last = np.append(new[1:], len(place))[: len(new)] - 1
-            row_of = own[new]
-            bounds = pa.array(np.searchsorted(row_of, np.arange(count + 1)).astype(np.int32))
-            columns = [hashes[place[new]].view(np.int64)]
-            columns += [(x - offsets[row_of]).astype(np.int32) for x in (place[new], inside[new], inside[last])]
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(c)) for c in columns]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, count), *lists], names=["id", "key", "place", "first", "last"])
+            own, place, first, last = own[new], place[new], inside[new], inside[last]
+            key = hashes[place].view(np.int64)
+            equal = np.zeros(len(key) + 1, bool)
+            likely = (own[1:] == own[:-1]) & (key[1:] == key[:-1]) & (np.diff(place - first) == 0) & (np.diff(last - first) == 0)
+            for i in np.flatnonzero(likely).tolist():
+                equal[i + 1] = np.array_equal(data[first[i] : last[i] + length], data[first[i + 1] : last[i + 1] + length])
+            kept = np.flatnonzero(~equal[:-1])
+            begins, ends = np.flatnonzero(equal[1:] & ~equal[:-1]), np.flatnonzero(equal[:-1] & ~equal[1:])
+            columns = [(own[kept], key[kept]), *[(own[kept], (x[kept] - offsets[own[kept]]).astype(np.int32)) for x in (place, first, last)]]
+            columns += [(own[at], (x - offsets[own[at]]).astype(np.int32)) for at, x in ((begins, first[begins]), (ends, last[ends] + length))]
+            lists = [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), pa.array(c)) for rows, c in columns]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, count), *lists], names=["id", "key", "place", "first", "last", "start", "end"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
