@@ -43,6 +43,17 @@ def test_packing_places_every_token_once(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_large_ids(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a"), (None, "b")], "doc_id long, text string")
+    assert {r.doc_id for r in pack_documents(docs).collect()} == {2**60 + 1, None}
+
+
+def test_packing_spreads_equal_rows(spark):
+    docs = spark.range(9000).select(F.lit(5).cast("long").alias("doc_id"), F.lit("a").alias("text"))
+    packed = pack_documents(docs)
+    assert packed.count() == 9000 and packed.select("pack").distinct().count() == 2
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, ("big", "mid", None)[(i % 10 > 5) + (i % 10 > 8)], ("en", "de")[i % 7 == 0], "x" * 99) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints
+from tidemark.llm import fingerprints, near_duplicates
 from tidemark.llm.language import fit_language_model, identify_language
 from tidemark.llm.licenses import band_count, find_licenses
 from tidemark.llm.near_duplicates import near_duplicate_classes
@@ -50,6 +50,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == classes_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 60])
+def test_near_duplicates_in_large_groups(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(900)]
+    rows = []
+    for _ in range(5):
+        base = [rng.choice(words) for _ in range(120)]
+        for _ in range(250):
+            share = rng.choice((0.01, 0.02, 0.03, 0.04))
+            rows.append((len(rows), " ".join(rng.choice(words) if rng.random() < share else w for w in base)))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: tuple(r[1:]) for r in near_duplicate_classes(docs).collect()}
+    assert found == classes_by_brute_force(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).collect() == []
 

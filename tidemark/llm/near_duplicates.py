@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, settled
@@ -21,6 +21,10 @@ HASHES = BANDS * ROWS
 BITS = 2
 #: Candidates this far below the threshold in estimate (about five standard deviations) are no links.
 MARGIN = 0.25
+#: Texts of a bucket or group that are compared with each other in one task.
+BLOCK = 2048
+#: Bucket rows that one task can take.
+BUCKET_ROWS = 100_000
 #: Document ids sent to every executor at most; more are matched with a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -45,12 +49,11 @@ def near_duplicate_classes(
     words (or with a null text) is linked with nothing.  Rows without an id are
     left out; repeated rows with one id count once.  Other columns are ignored.
 
-    Equal sets are merged first, so exact copies cost one row each.  In every
-    band bucket the members are compared with the bucket's smallest id only.
-    What two members share beyond that hub then decides whether they must be
-    compared with each other (see ``_rivals``), so a bucket never yields all of
-    its pairs, however large it is.  Such comparisons go on in rounds until a
-    round joins no two classes.
+    Equal sets are merged first, so exact copies cost one row each.  The members
+    of every band bucket are then compared by their packed signatures, and the
+    likely links give groups of texts.  Inside a group the full sets decide.
+    A group returns only as many links as hold its classes together,
+    and one of more than ``BLOCK`` texts is compared block by block in several tasks.
     """
     work_root(docs.sparkSession)
     bound = Fraction(threshold).limit_denominator(1000)
@@ -61,23 +64,10 @@ def near_duplicate_classes(
     )
     different = signed.join(first.select("id"), "id").dropDuplicates(["id"])
 
-    buckets = different.select("id", F.explode("bands").alias("key"))
-    hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = buckets.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
-    pairs = settled(_likely(pairs, different.select("id", *_SIGNATURE), float(bound)))
-
-    sets = _sets(source, pairs).checkpoint()
-    compared = _compare(pairs, sets, bound).checkpoint()
-    classes = settled(connected_components(compared.where("linked").select("hub", "id")))
-    tried = pairs
-    while True:
-        pairs = settled(_rivals(compared).join(tried, ["hub", "id"], "left_anti"))
-        compared = _compare(pairs, sets, bound).checkpoint()
-        bridges = settled(_between_classes(compared.where("linked"), classes))
-        if bridges.isEmpty():
-            break
-        classes = settled(_merge_classes(classes, connected_components(bridges)))
-        tried = tried.unionByName(pairs)
+    groups = settled(connected_components(_likely_links(different, float(bound))))
+    members = _in_blocks(_sets(source, groups).join(groups.select(F.col("node").alias("id"), F.col("component").alias("key")), "id"))
+    links = members.groupBy("key", "pair").applyInArrow(lambda group: _confirmed_links(group, bound), "id long, other long")
+    classes = settled(connected_components(links))
 
     classes = first.join(classes, F.col("id") == F.col("node"), "left").select(
         "set_sum", "set_mix", F.coalesce("component", "id").alias("class")
@@ -128,31 +118,78 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _similarity(a: str, b: str) -> Column:
-    """Jaccard similarity from packed signatures: equal minima, less those equal by chance."""
-    odd = F.lit(0)
-    for name in _SIGNATURE:
-        differ = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        folded = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        odd += F.bit_count(folded)
-    chance = 2.0**-BITS
-    return (1 - odd / HASHES - chance) / (1 - chance)
-
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``pair``: rows of one ``key`` and pair are compared together, at most about two blocks.
 
-def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Drop unlikely pairs of hubs that have one partner; a hub of several needs all of them for ``_rivals``."""
-    hubs = pairs.groupBy(F.col("hub").alias("id")).agg(F.count("*").alias("n")).join(signatures, "id")
-    return (
-        pairs.join(hubs.withColumnRenamed("id", "hub").alias("a"), "hub")
-        .join(signatures.alias("b"), "id")
-        .where((F.col("n") > 1) | (_similarity("a", "b") >= threshold - MARGIN))
-        .select("hub", "id")
-    )
-
-
-def _sets(source: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The full shingle sets of the documents in ``pairs``."""
-    ids = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
+    Most keys have one block.  With more, each row goes to every pair that its block is part of.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (F.col("blocks") == 1) | (other != own))
+    pairs = F.transform(others, lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    return rows.join(sizes, "key").withColumn("pair", F.explode(pairs)).drop("blocks")
+
+
+def _likely_links(different: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that hold together what is probably linked in each band bucket."""
+    buckets = _in_blocks(different.select("id", F.explode("bands").alias("key"))).join(different.select("id", *_SIGNATURE), "id").checkpoint()
+    # Equal minima, less those equal by chance, estimate the similarity.
+    chance = 2.0**-BITS
+    most = int(HASHES * (1 - chance) * (1 - threshold + MARGIN))
+    tasks = 1 + buckets.count() // BUCKET_ROWS
+    dealt = buckets.repartition(tasks, "key", "pair")
+    return dealt.mapInArrow(lambda batches: _similar_members(batches, most), "id long, other long").distinct()
+
+
+def _similar_members(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Links between the members of each bucket whose signatures differ in at most ``most`` places."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("pair", "ascending"), ("id", "ascending")])
+    key, pair, ids = (table[name].to_numpy() for name in ("key", "pair", "id"))
+    bits = np.stack([table[name].to_numpy() for name in _SIGNATURE], axis=1).view(np.uint64)
+
+    def similar(rows: np.ndarray, other: np.ndarray) -> np.ndarray:
+        differ = bits[rows] ^ bits[other]
+        return np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=-1) <= most
+
+    new = np.concatenate(([True], (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])))
+    begins = np.flatnonzero(new)
+    hub = begins[np.cumsum(new) - 1]
+    near = similar(np.arange(len(ids)), hub)
+    links = [np.stack((hub, np.arange(len(ids))))[:, near & ~new]]
+    # Where all are like the first member, nothing else can join more of them.
+    for begin in np.unique(hub[~near]).tolist():
+        end = begins[np.searchsorted(begins, begin, "right")] if begin < begins[-1] else len(ids)
+        links.append(_spanning_links(np.arange(begin, end), similar))
+    found = ids[np.concatenate(links, axis=1)]
+    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["id", "other"])
+
+
+def _spanning_links(members: np.ndarray, linked: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """Links that hold the classes of ``members`` together, fewer than there are members.
+
+    Each member reached is compared only with those that no class has reached yet.
+    """
+    found, left = [np.zeros((2, 0), np.int64)], members
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            member = reached.pop()
+            hit = linked(left, member)
+            if hit.any():
+                new = left[hit]
+                found.append(np.stack((np.full(len(new), member), new)))
+                reached += new.tolist()
+                left = left[~hit]
+    return np.concatenate(found, axis=1)
+
+
+def _sets(source: DataFrame, groups: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``groups``."""
+    ids = groups.select(F.col("node").alias("id"))
     few = ids.count() <= BROADCAST_IDS
     return source.join(F.broadcast(ids) if few else ids, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>").dropDuplicates(["id"])
 
@@ -166,64 +203,27 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
-    """Exact similarity of each pair, and what its second document has beyond the first.
-
-    Of these shingles only the smallest are kept: for a link with a third
-    document so many must be shared that two such heads meet.
-    """
-    size, common = F.size("b.shingles"), F.col("common")
-    needed = F.greatest(F.lit(1), F.ceil(size * bound.numerator / bound.denominator - 1e-9) - common)
-    return (
-        pairs.join(sets.alias("a").withColumnRenamed("id", "hub"), "hub")
-        .join(sets.alias("b"), "id")
-        .withColumn("common", F.size(F.array_intersect("a.shingles", "b.shingles")))
-        .select(
-            "hub",
-            "id",
-            (common * bound.denominator >= (F.size("a.shingles") + size - common) * bound.numerator).alias("linked"),
-            F.slice(F.sort_array(F.array_except("b.shingles", "a.shingles")), F.lit(1), F.greatest(F.lit(0), size - common - needed + 1).cast("int")).alias("beyond"),
-        )
-    )
-
-
-def _between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links whose ends lie in different classes, as pairs of class ids."""
-    own = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
-    return (
-        links.select("hub", "id")
-        .join(own("hub"), "hub", "left")
-        .join(own("id"), "id", "left")
-        .select(F.coalesce("hub_class", "hub").alias("hub"), F.coalesce("id_class", "id").alias("id"))
-        .where("hub != id")
-        .distinct()
-    )
-
-
-def _merge_classes(classes: DataFrame, merged: DataFrame) -> DataFrame:
-    """``classes`` after joining those that ``merged`` puts together."""
-    nodes = classes.unionByName(merged.select("node", F.col("node").alias("component")))
-    nodes = nodes.groupBy("node").agg(F.min("component").alias("old"))
-    new = merged.select(F.col("node").alias("old"), F.col("component").alias("new"))
-    return nodes.join(new, "old", "left").select("node", F.coalesce("new", "old").alias("component"))
-
-
-def _rivals(compared: DataFrame) -> DataFrame:
-    """Pairs still to compare among the partners of one hub.
-
-    If x is not linked with the hub but with y, then x and y mostly share a
-    shingle that the hub lacks; only where the hub is longer can it hold all
-    they share, and then another bucket must bring them together.  So the
-    partners are grouped by such shingles, and in
-    each group the smallest id becomes the next hub.  Ids of hubs only grow, so
-    this ends; groups of partners that all are linked with the hub need nothing.
-    """
-    open_hubs = compared.groupBy("hub").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 AND NOT done")
-    beyond = compared.join(open_hubs.select("hub"), "hub").select("hub", "id", "linked", F.explode("beyond").alias("shingle"))
-    groups = beyond.groupBy("hub", "shingle").agg(F.min("id").alias("next"), F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 AND NOT done")
-    return (
-        beyond.join(groups.select("hub", "shingle", "next"), ["hub", "shingle"])
-        .where("id != next")
-        .select(F.col("next").alias("hub"), "id")
-        .distinct()
-    )
+def _confirmed_links(group: pa.Table, bound: Fraction) -> pa.Table:
+    """Links of one group, by exact similarity, that hold its classes together."""
+    lists, ids = group["shingles"].combine_chunks(), group["id"].to_numpy()
+    sizes = np.diff(lists.offsets.to_numpy())
+    _, column, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Common shingles of all pairs, as products of the table that says which text has which shingle.
+    shared = np.flatnonzero(count[column] > 1)
+    number = np.cumsum(count > 1) - 1
+    column, owner = number[column[shared]], np.repeat(np.arange(len(ids)), sizes)[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        start, end = np.searchsorted(column, (begin, begin + 2048))
+        held = np.zeros((len(ids), min(2048, int(column[-1]) + 1 - begin)), np.float32)
+        held[owner[start:end], column[start:end] - begin] = 1
+        common += held @ held.T
+
+    def linked(rows: np.ndarray, other: int) -> np.ndarray:
+        both = common[rows, other].astype(np.int64)
+        return both * bound.denominator >= (sizes[rows] + sizes[other] - both) * bound.numerator
+
+    found = ids[_spanning_links(np.arange(len(ids)), linked)]
+    return pa.table({"id": found[0], "other": found[1]})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import work_root
+
 #: Permitted sequence lengths, in tokens.
 SEQUENCE_LENGTHS = (4096, 8192, 16384, 32768)
 #: Pieces packed together by one task; more pieces make more groups, never larger ones.
@@ -45,33 +47,36 @@ def pack_documents(
     Repeated rows are packed like any others, and rows without an id keep a null
     id.  Documents of length 0 get no row.
 
-    Pieces are dealt by hash into groups of about ``PIECES_PER_GROUP``, each
-    packed by best fit, longest piece first.
+    Pieces are dealt by hash into groups of about ``PIECES_PER_GROUP``, repeated rows
+    too, each packed by best fit, longest piece first.
     """
+    work_root(docs.sparkSession)
     lengths = sorted(lengths)
     longest = lengths[-1]
     sized = docs.select(F.col("doc_id").cast("long"), (byte_tokens() if tokens is None else tokens).cast("long").alias("tokens")).where(
         "tokens > 0"
     )
+    # Numbering the rows of a checkpoint gives the same numbers if a task runs again.
+    sized = sized.checkpoint().withColumn("row", F.monotonically_increasing_id())
     piece_count = F.ceil(F.col("tokens") / longest)
     groups = max(1, round((sized.agg(F.sum(piece_count)).first()[0] or 0) / PIECES_PER_GROUP))
     pieces = (
-        sized.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("piece"))
-        .select("doc_id", "piece", (F.col("piece") * longest).alias("start"), "tokens")
-        .select("doc_id", "piece", "start", F.least(F.lit(longest), F.col("tokens") - F.col("start")).alias("length"))
-        .withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+        sized.select("doc_id", "row", "tokens", F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("piece"))
+        .withColumn("start", F.col("piece") * longest)
+        .withColumn("length", F.least(F.lit(longest), F.col("tokens") - F.col("start")))
+        .select("doc_id", "piece", "start", "length", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).alias("pack"))
     )
     costs = [cost(length) for length in lengths]
-    return pieces.groupBy("pack").applyInPandas(lambda group: _pack(group, lengths, costs), _PACKED)
+    return pieces.groupBy("pack").applyInArrow(lambda group: _pack(group, lengths, costs), _PACKED)
 
 
-def _pack(group: pd.DataFrame, lengths: list[int], costs: list[float]) -> pd.DataFrame:
-    group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
-    sizes = group["length"].tolist()
+def _pack(group: pa.Table, lengths: list[int], costs: list[float]) -> pa.Table:
+    group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    sizes = group["length"].to_pylist()
     _, bins, places, chosen = min((_best_fit(sizes, lengths, costs, reuse) for reuse in REUSE), key=lambda packed: packed[0])
-    group["bin"], group["place"] = bins, places
-    group["sequence_length"] = [chosen[b] for b in bins]
-    return group[["doc_id", "piece", "start", "length", "pack", "bin", "sequence_length", "place"]]
+    for name, values in (("bin", bins), ("sequence_length", [chosen[b] for b in bins]), ("place", places)):
+        group = group.append_column(name, pa.array(values, pa.int64()))
+    return group
 
 
 def _best_fit(
