@@ -98,8 +98,3 @@ def parse_envelope(text: Column | str) -> Column:
         env.getField("ingestion_timestamp").alias("ingestion_timestamp"),
         payload.alias("raw_payload"),
     )
-
-
-def payload_json(body: Column | str) -> Column:
-    """The untouched body as compact one-line JSON (every asset and field kept)."""
-    return F.to_json(F.try_parse_json(_as_column(body)))

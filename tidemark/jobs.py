@@ -9,6 +9,9 @@ write tables write into fresh folders under the session's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from tidemark.functions.labels import (
 )
 from tidemark.functions.time import iso_timestamp, object_key, timestamp_label, utc_date
 from tidemark.functions.time import parse_exact_time as parse_time
-from tidemark.operators import history, ingest, kpis, series
+from tidemark.operators import audit, charts, history, ingest, kpis, quantiles, series
 from tidemark.operators.layers import flatten_quotes, to_gold, to_silver, total_volume
 from tidemark.plans.ledger import land_runs
 from tidemark.plans.medallion import land_responses, landing_dir, rebuild_gold
@@ -49,22 +52,22 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_from_objects(load(spark, tables_dir, "bronze_objects"))
 
 
-def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver(spark: SparkSession, tables_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """Silver rows of all Bronze objects (not written)."""
-    return to_silver(bronze(spark, tables_dir))
+    return to_silver(bronze(spark, tables_dir), assets)
 
 
-def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold(spark: SparkSession, tables_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """Gold rows of all Bronze objects (not written)."""
-    return to_gold(silver(spark, tables_dir))
+    return to_gold(silver(spark, tables_dir, assets), assets)
 
 
 def bronze_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze(spark, tables_dir).select("object_key", "source", "ingestion_timestamp", "raw_payload")
 
 
-def silver_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver(spark, tables_dir)
+def silver_flatten(spark: SparkSession, tables_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    return silver(spark, tables_dir, assets)
 
 
 def gold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,8 +275,13 @@ def price_pct_of_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.price_pct_of_max(gold(spark, tables_dir))
 
 
-def time_ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.time_ordered_series(gold(spark, tables_dir))
+def time_ordered_series(spark: SparkSession, tables_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    return series.time_ordered_series(gold(spark, tables_dir, assets))
+
+
+def chart_points(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """Each tracked asset's price curve, thinned to at most ``n`` points that keep its shape."""
+    return charts.chart_points(gold(spark, tables_dir), n=n)
 
 
 def recent_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,6 +431,24 @@ def daily_market_summary(spark: SparkSession, tables_dir: str, summary_dir: str
     return spark.read.parquet(summary_dir)
 
 
+def price_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+    sketches_dir: str | None = None,
+) -> DataFrame:
+    """Store a sketch of each asset's prices per day, and answer percentiles over a range of days from them."""
+    sketches_dir = sketches_dir or scratch_path(spark, "price-sketches")
+    overwrite_table(quantiles.daily_price_sketches(all_asset_silver(spark, tables_dir)), sketches_dir)
+    return quantiles.price_quantiles(spark.read.parquet(sketches_dir), first_day, last_day)
+
+
+def asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily returns of every two assets move together."""
+    return history.asset_correlation(daily_market_summary(spark, tables_dir))
+
+
 def trailing_24h_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot price's change against the price a day earlier."""
     return history.trailing_change(gold(spark, tables_dir))
@@ -433,6 +459,21 @@ def missed_schedule_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.missed_runs(responses(spark, tables_dir))
 
 
+def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two feeds the schedule slots that each and both served."""
+    return audit.feed_overlap(responses(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured prices far from those around them."""
+    return audit.price_outliers(responses(spark, tables_dir))
+
+
+def payload_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types of the payloads, per feed and day."""
+    return audit.payload_schemas(responses(spark, tables_dir))
+
+
 def read_landed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Envelopes written by the streaming ingest (its file-sink folder), payload as JSON text."""
     schema = "poll_id bigint, object_key string, source string, ingestion_timestamp string, raw_payload string"

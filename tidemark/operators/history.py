@@ -42,27 +42,29 @@ def distinct_quotes(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def daily_summary(quotes: DataFrame) -> DataFrame:
-    """Per asset and UTC date: quotes, maximum price, latest price and volume, change since the day before.
-
-    "The day before" is the asset's nearest earlier date with a quote.  Days are
-    aggregated before the window, which then sees one row per asset and day.
-    """
+def day_figures(quotes: DataFrame) -> DataFrame:
+    """Per asset and UTC date: quotes, maximum price, latest price and volume."""
     days = quotes.groupBy(utc_date("exact_time").alias("date_jour"), "asset").agg(
         F.count("*").alias("n_quotes"),
         F.max("price").alias("max_price"),
         F.max(F.struct("exact_time", "price", "vol")).alias("latest"),
     )
-    previous = F.lag("latest.price").over(Window.partitionBy("asset").orderBy("date_jour"))
-    return days.select(
-        "date_jour",
-        "asset",
-        "n_quotes",
-        "max_price",
-        F.col("latest.price").alias("latest_price"),
-        F.col("latest.vol").alias("latest_vol"),
-        change_pct(previous, F.col("latest.price")).alias("change_pct"),
-    )
+    latest = [F.col("latest.price").alias("latest_price"), F.col("latest.vol").alias("latest_vol")]
+    return days.select("date_jour", "asset", "n_quotes", "max_price", *latest)
+
+
+def with_day_change(days: DataFrame) -> DataFrame:
+    """Add the latest price's change against the asset's nearest earlier date."""
+    previous = F.lag("latest_price").over(Window.partitionBy("asset").orderBy("date_jour"))
+    return days.withColumn("change_pct", change_pct(previous, F.col("latest_price")))
+
+
+def daily_summary(quotes: DataFrame) -> DataFrame:
+    """Day figures of every asset with the change since the day before.
+
+    Days are aggregated before the window, which then sees one row per asset and day.
+    """
+    return with_day_change(day_figures(quotes))
 
 
 def trailing_change(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS, hours: int = 24) -> DataFrame:
@@ -99,18 +101,45 @@ def trailing_change(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS, hou
     )
 
 
+def served_slots(responses: DataFrame, minutes: int = SCHEDULE_MINUTES) -> DataFrame:
+    """Each feed's schedule slots with an accepted response, once each, by start in microseconds."""
+    micros = F.unix_micros("fetched_at")
+    slot = micros - F.pmod(micros, F.lit(minutes * 60_000_000))
+    return accepted(responses).where("fetched_at IS NOT NULL").select("feed", slot.alias("slot")).distinct()
+
+
 def missed_runs(responses: DataFrame, minutes: int = SCHEDULE_MINUTES) -> DataFrame:
     """Per feed, the stretches of schedule slots without an accepted response, between two served slots.
 
     Responses are reduced to distinct slots first, so the window sees at most
     one row per feed and slot.
     """
-    width = F.lit(minutes * 60_000_000)
-    micros = F.unix_micros("fetched_at")
-    served = accepted(responses).where("fetched_at IS NOT NULL").select("feed", (micros - F.pmod(micros, width)).alias("slot")).distinct()
+    width, served = F.lit(minutes * 60_000_000), served_slots(responses, minutes)
     gaps = served.withColumn("before", F.lag("slot").over(Window.partitionBy("feed").orderBy("slot")))
     gaps = gaps.where(F.col("slot") - F.col("before") > width)
     start: Column = F.timestamp_micros(F.col("before") + width)
     end: Column = F.timestamp_micros(F.col("slot") - width)
     missed = F.round((F.col("slot") - F.col("before")) / width).cast("long") - 1
     return gaps.select("feed", start.alias("first_missed"), end.alias("last_missed"), missed.alias("n_missed"))
+
+
+def asset_correlation(days: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily returns of every two assets over all dates that have both.
+
+    ``days`` has ``asset``, ``date_jour`` and ``latest_price``.  A return needs a
+    price on the calendar day before.  Pairs with fewer than two common dates are
+    left out; the correlation is null where one asset's return never changes.
+    """
+    by_asset = Window.partitionBy("asset").orderBy("date_jour")
+    before = F.when(F.lag("date_jour").over(by_asset) == F.date_sub("date_jour", 1), F.lag("latest_price").over(by_asset))
+    change = F.col("latest_price") / F.when(before != 0, before) - 1
+    returns = days.select("asset", "date_jour", change.alias("change")).where("change IS NOT NULL")
+    a, b = (returns.select("date_jour", F.col("asset").alias(f"asset_{x}"), F.col("change").alias(x)) for x in "ab")
+    pairs = a.join(b, "date_jour").where("asset_a < asset_b").groupBy("asset_a", "asset_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    spread = F.stddev_pop("a") * F.stddev_pop("b")
+    correlation = F.when(varied, F.covar_pop("a", "b") / F.nullif(spread, F.lit(0.0)))
+    found = pairs.agg(F.count("*").alias("n_days"), correlation.alias("correlation")).where("n_days > 1")
+    # Rounding may lead just beyond the ends.
+    bounded = F.when(F.abs("correlation") > 1, F.signum("correlation")).otherwise(F.col("correlation"))
+    return found.withColumn("correlation", bounded)

@@ -62,10 +62,6 @@ def summarize(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFr
     return gold.agg(*summary_aggs(assets))
 
 
-def first_latest(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
-    return summarize(gold, assets)
-
-
 def latest_from_summary(summary: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     fl = summary.where(F.col("latest").isNotNull())
     return fl.select(*[F.col("latest").getField(c).alias(c) for c in ["exact_time", *measure_cols(assets)]])
@@ -73,13 +69,12 @@ def latest_from_summary(summary: DataFrame, assets: Sequence[str] = DEFAULT_ASSE
 
 def latest_snapshot(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """The most recent snapshot's time and measures; no row when no row has a time."""
-    fl = first_latest(gold, assets).where(F.col("latest").isNotNull())
-    return fl.select(*[F.col("latest").getField(c).alias(c) for c in ["exact_time", *measure_cols(assets)]])
+    return latest_from_summary(summarize(gold, assets), assets)
 
 
 def first_price(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """Each asset's price in the earliest snapshot (NULL stays NULL)."""
-    fl = first_latest(gold, assets).where(F.col("first").isNotNull())
+    fl = summarize(gold, assets).where(F.col("first").isNotNull())
     return _per_asset(
         fl,
         assets,
@@ -104,7 +99,7 @@ def _kpi_fields(a: str) -> list[Column]:
 
 def price_change(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """First price, latest price and percent change per asset."""
-    fl = first_latest(gold, assets).where(F.col("latest").isNotNull())
+    fl = summarize(gold, assets).where(F.col("latest").isNotNull())
     return _per_asset(fl, assets, _kpi_fields).select("asset", "first_price", "latest_price", "change_pct")
 
 

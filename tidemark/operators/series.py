@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.labels import format_percent, format_price, format_volume
 from tidemark.functions.time import timestamp_label
-from tidemark.schemas import DEFAULT_ASSETS, GOLD, measure_cols, price_col, vol_col
+from tidemark.schemas import DEFAULT_ASSETS, measure_cols, price_col, vol_col
 
 RECENT_ROWS = 10
 
@@ -106,42 +106,50 @@ def recent_snapshots(gold: DataFrame, assets: Sequence[str] = DEFAULT_ASSETS, n:
 def recent_snapshots_report(
     gold: DataFrame, assets: Sequence[str] = ("bitcoin", "ethereum"), n: int = RECENT_ROWS
 ) -> DataFrame:
-    """The latest-snapshots table: time label, price labels, percent of all-time maximum, volume labels."""
-    tops = max_prices(gold, assets)
-    recent = recent_snapshots(gold, n=n)
+    """The latest-snapshots table: time label, price labels, percent of all-time maximum, volume labels.
+
+    An absent column counts as 0 in every row, and the maximum of an absent price as 1.
+    """
+    absent = [c for c in measure_cols(assets) if c not in gold.columns]
+    known = [a for a in assets if price_col(a) not in absent]
+    tops = {a: F.lit(1.0) for a in assets} | ({a: max_prices(gold, known).getField(a) for a in known})
+    gold = gold.withColumns({c: F.lit(0.0) for c in absent})
+    recent = recent_snapshots(gold, [a for a in dict.fromkeys([*assets, *DEFAULT_ASSETS]) if {price_col(a), vol_col(a)} <= set(gold.columns)], n)
     cols = [F.col("rank"), timestamp_label("exact_time").alias("time_label")]
     for a in assets:
         cols.append(format_price(price_col(a)).alias(f"{a}_price_label"))
-        cols.append(format_percent(pct_of_max(F.col(price_col(a)), tops.getField(a))).alias(f"{a}_pct_of_max"))
+        cols.append(format_percent(pct_of_max(F.col(price_col(a)), tops[a])).alias(f"{a}_pct_of_max"))
     cols += [format_volume(vol_col(a)).alias(f"{a}_vol_label") for a in assets]
     return recent.select(*cols)
 
 
-def time_ordered_series(gold: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Every Gold row with ``pos`` = 1..n in ascending time order, missing times last.
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Every row with its place ``pos`` = 1..n in the given order.
 
     A global sort range-partitions the rows; each row's place inside its
     partition comes from ``monotonically_increasing_id`` taken right after the
     sort, and each partition's offset from a per-partition count (one row per
     partition, broadcast).  The sorted rows are checkpointed so both uses see
-    the same order, and no task ever holds more than one range of the data.
+    the same order.  Equal rows are told apart by where they were read, so even
+    very many of them spread over several tasks.
     """
-    order = [F.col("exact_time").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in measure_cols()]]
-    ranked = gold.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    read_at = rows.withColumn("_read", F.monotonically_increasing_id())
+    ranked = read_at.orderBy(*order, "_read").select(
+        *rows.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
-    if checkpoint:
-        ranked = ranked.checkpoint(eager=True)
+    ranked = ranked.checkpoint()
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = F.broadcast(sizes.select("_part", before.alias("_off")))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    out = ranked.join(F.broadcast(offsets), "_part").select(
-        (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("long").alias("pos"),
-        *[F.col(f.name) for f in GOLD.fields if f.name in gold.columns],
-    )
-    return out
+    pos = (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("long")
+    return ranked.join(offsets, "_part").select(pos.alias("pos"), *rows.columns)
+
+
+def time_ordered_series(gold: DataFrame) -> DataFrame:
+    """Every Gold row with ``pos`` = 1..n in ascending time order, missing times last.
+
+    Gold may hold any assets, and any measure may be absent.
+    """
+    measures = [F.col(c).asc_nulls_first() for c in gold.columns if c.endswith(("_price", "_vol"))]
+    return numbered(gold, [F.col("exact_time").asc_nulls_last(), *measures])

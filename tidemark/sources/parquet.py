@@ -25,8 +25,9 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
         order = [F.col(c).asc_nulls_first() for c in partition_by]
         if "exact_time" in df.columns:
             order.append(F.col("exact_time").asc_nulls_first())
-        order.append(F.xxhash64(*df.columns))
-        writer = df.repartitionByRange(*order)
+        # Equal rows, as malformed files give them, are told apart by where they were read.
+        numbered = df.withColumn("_read", F.monotonically_increasing_id())
+        writer = numbered.repartitionByRange(*order, "_read").drop("_read")
     w = writer.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -20,16 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.operators import ingest, kpis, series
 from tidemark.operators.layers import to_gold, to_silver
 from tidemark.schemas import DEFAULT_ASSETS, RESPONSES, gold_schema, silver_schema
 from tidemark.session import prepare
+from tidemark.sources.batches import read_current, replace_current
 from tidemark.sources.bronze import MAX_FILE_AGE, bronze_stream
 
 
@@ -37,21 +36,6 @@ from tidemark.sources.bronze import MAX_FILE_AGE, bronze_stream
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _recent_slots(spark: SparkSession, table_dir: str, assets: Sequence[str]) -> DataFrame:
-    """Both slots of the recent-snapshots table: Gold columns, version and slot.
-
-    A slot replaced while it is read is skipped; the other one is complete.
-    """
-    extra = [T.StructField("version", T.LongType()), T.StructField("slot", T.LongType())]
-    schema = T.StructType([*gold_schema(assets).fields, *extra])
-    return spark.read.schema(schema).option("ignoreMissingFiles", "true").parquet(table_dir)
-
-
-def _rows_of_version(slots: DataFrame, version: int | None, assets: Sequence[str]) -> DataFrame:
-    chosen = F.lit(version).cast("long")
-    return slots.where((F.col("slot") == chosen % 2) & (F.col("version") == chosen)).select(*gold_schema(assets).fieldNames())
-
-
 def _trigger(writer, trigger: str | None):
     """``None`` processes everything available and stops; otherwise a processing-time interval."""
     if trigger is None:
@@ -59,6 +43,14 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def start(writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a query; without an interval, return once it has processed everything available."""
+    query = _trigger(writer, trigger).start()
+    if trigger is None:
+        query.awaitTermination()
+    return query
+
+
 def silver_stream(spark: SparkSession, bronze_dirs: Sequence[str], assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """Silver rows of the Bronze files under one or more folders, as a stream."""
     streams = [bronze_stream(spark, d) for d in bronze_dirs]
@@ -156,26 +148,23 @@ def live_figures(
     """Keep the headline aggregate of a Gold stream in ``table_dir``.
 
     The aggregate (latest and first rows, row count, price extremes) runs in
-    complete mode; after each batch its single row replaces the table, so a
-    replayed batch rewrites the same row.
+    complete mode; after each batch its single row replaces the one before, which
+    stays readable meanwhile.
     """
     prepare(spark)
     summary = gold.agg(*kpis.summary_aggs(assets))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_current(batch, table_dir, batch_id)
 
-    query = _trigger(
-        summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish),
-        trigger,
-    ).start()
-    if trigger is None:
-        query.awaitTermination()
-    return query
+    writer = summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+    return start(writer.foreachBatch(publish), trigger)
 
 
-def read_figures(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+def read_figures(spark: SparkSession, table_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
+    """The row that the latest batch left; before the first batch, that of an empty table."""
+    figures = read_current(spark, table_dir)
+    return kpis.summarize(spark.createDataFrame([], gold_schema(assets)), assets) if figures is None else figures
 
 
 def live_recent(
@@ -198,38 +187,15 @@ def live_recent(
     order = series.tie_order(assets, descending=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = _previous_version(session, table_dir, batch_id, assets)
         rows = batch.where(F.col("exact_time").isNotNull()).select(*gold_schema(assets).fieldNames())
-        if previous is not None:
-            rows = rows.unionByName(previous)
-        version = F.lit(batch_id).cast("long")
-        top = rows.orderBy(*order).limit(n).withColumns({"version": version, "slot": version % 2})
-        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(table_dir)
-
-    query = _trigger(
-        gold.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), trigger
-    ).start()
-    if trigger is None:
-        query.awaitTermination()
-    return query
-
+        previous = read_current(batch.sparkSession, table_dir, before=batch_id)
+        rows = rows if previous is None else rows.unionByName(previous)
+        replace_current(rows.orderBy(*order).limit(n), table_dir, batch_id)
 
-def _previous_version(
-    spark: SparkSession, table_dir: str, batch_id: int, assets: Sequence[str]
-) -> DataFrame | None:
-    try:
-        slots = _recent_slots(spark, table_dir, assets)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
-            raise
-        return None
-    last = slots.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    return _rows_of_version(slots, last, assets)
+    return start(gold.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), trigger)
 
 
 def read_recent(spark: SparkSession, table_dir: str, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """The latest version of the recent-snapshots table, ranked 1..n."""
-    slots = _recent_slots(spark, table_dir, assets)
-    last = slots.agg(F.max("version")).first()[0]
-    return series.recent_snapshots(_rows_of_version(slots, last, assets), assets)
+    recent = read_current(spark, table_dir)
+    return series.recent_snapshots(spark.createDataFrame([], gold_schema(assets)) if recent is None else recent, assets)
