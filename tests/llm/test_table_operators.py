@@ -73,6 +73,20 @@ def test_mixing_meets_targets(spark):
     assert mixing.sampling_rates(empty, mixing.flattened_targets(empty, list(axes))).count() == 0
 
 
+def test_mixing_makes_up_for_small_cells(spark):
+    # Kept at 60%, the small source can't give all of its language's target, so the large one must.
+    cells = spark.createDataFrame([("big", "en", 800), ("big", "de", 100), ("small", "en", 20), ("small", "de", 80)], "source string, language string, tokens long")
+    goal = {"source": {"big": 0.84, "small": 0.16}, "language": {"en": 0.75, "de": 0.25}}
+    targets = {a: spark.createDataFrame(list(g.items()), f"{a} string, share double") for a, g in goal.items()}
+    rates = mixing.sampling_rates(cells, targets, keep=0.6)
+    found = {(r.source, r.language): r for r in rates.collect()}
+    assert max(r.rate for r in found.values()) <= 1 and abs(sum(r.rate * r.tokens for r in found.values()) - 600) < 2
+    assert mixing.missed_targets(rates, targets).count() == 0
+    beyond = targets | {"source": spark.createDataFrame([("big", 0.5), ("small", 0.5)], "source string, share double")}
+    missed = {(r.axis, r.value) for r in mixing.missed_targets(mixing.sampling_rates(cells, beyond, keep=0.6), beyond).collect()}
+    assert ("source", "small") in missed
+
+
 def test_url_verdicts(spark):
     urls = {
         "HTTPS://Www.Cheap-Pills.Example.NET/a?x#y": ("www.cheap-pills.example.net", "/a", None, "block"),

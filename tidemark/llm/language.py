@@ -16,8 +16,7 @@ from tidemark.llm.text import LETTERS, Words, mix, slices, word_hashes, words
 
 #: Feature hashes share one weight table of this many rows.
 TABLE_BITS = 17
-#: Labelled documents per language that the model is fitted on at most.  Up to 1000, Spark
-#: cuts each language to this number before the shuffle, so no task gets all rows of one.
+#: Labelled documents per language that the model is fitted on at most.
 DOCUMENTS_PER_LANGUAGE = 1000
 #: Spans used of each training document at most, spread over its whole length.
 SPANS_PER_DOCUMENT = 6
@@ -57,9 +56,15 @@ def fit_language_model(
     is not part of the model.
     """
     labelled = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    order = Window.partitionBy("label").orderBy("chance", "id")
+    # One row per language.  Only hashes low enough for about twice the sample go on, so no task gets all rows of one.
+    most = labelled.groupBy(F.col(language_column).alias("label")).agg((2.0 * documents_per_language + 100) / F.count("*")).toDF("label", "share")
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / float(1 << 52)
     chosen = (
         labelled.select(F.col(id_column).alias("id"), F.col(language_column).alias("label"))
+        .withColumn("chance", chance)
+        .join(F.broadcast(most), "label")
+        .where("chance <= share")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents_per_language)
         .select("id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tidemark.session import work_root
 KEEP = 0.5
 #: Targets are token shares raised to this power: large sources give way to small ones.
 FLATTEN = 0.7
-#: Largest relative gap between a marginal and its target.
+#: Fitting ends when no weight moves by more than this share in a sweep over the axes.
 TOLERANCE = 1e-3
 #: Cells sent to every executor at most; more are matched with a shuffle.
 BROADCAST_CELLS = 200_000
@@ -51,46 +53,65 @@ def token_cells(docs: DataFrame, axes: dict[str, Column]) -> DataFrame:
     return docs.select(*named, byte_tokens().alias("tokens")).groupBy(*axes).agg(F.sum("tokens").alias("tokens"))
 
 
-def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP) -> DataFrame:
-    """Add to each cell its fitted ``weight`` (token share) and the ``rate`` at which to keep its documents.
+def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, sweeps: int = 60) -> DataFrame:
+    """Add to each cell its fitted ``weight`` (share of the tokens to keep) and the ``rate`` at which to keep its documents.
 
-    Each step scales the weights to one axis's targets, in turn, until all
-    marginals agree with them.  Rates are proportional to weight over tokens, at
-    most 1, and keep the share ``keep`` of all tokens in expectation.  A cell kept
-    whole can't reach a larger weight.  Values without a target get weight 0.
+    Each step scales the weights to one axis's targets, in turn, until nothing
+    moves any more.  No cell can give more tokens than it has, so its weight is
+    limited to them while fitting, and other cells with the same value make up for it.
+    The sample then meets all targets in expectation and holds the share ``keep``
+    of all tokens.  A value whose cells have too few tokens together is kept
+    whole, and the other values of its axis share the rest in proportion;
+    ``missed_targets`` lists them.  A warning tells if ``sweeps`` over the axes were too few.
+    Values without a target get weight 0.
     """
     work_root(cells.sparkSession)
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = cells.withColumn("weight", F.col("tokens") / total)
+    total = (cells.agg(F.sum("tokens")).first()[0] or 1) * keep
+    fitted = cells.withColumns({"limit": F.col("tokens") / total, "weight": F.col("tokens") / total * keep})
     for axis, target in targets.items():
-        shares = target.select(F.col(axis), F.col("share").alias(f"{axis}_share"))
+        shares = _reachable(target.join(fitted.groupBy(axis).agg(F.sum("limit").alias("limit")), axis))
+        shares = shares.select(axis, F.col("share").alias(f"{axis}_share"))
         fitted = fitted.join(shares, axis, "left").fillna(0.0, [f"{axis}_share"])
     fitted = fitted.checkpoint()
-    for _ in range(25):
-        gaps = []
+    for sweep in range(0, sweeps, 2):
         for _ in range(2):
-            gaps = []
+            fitted = fitted.withColumn("moved", F.lit(0.0))
             for axis in targets:
-                ratio = F.col(f"{axis}_share") / F.sum("weight").over(Window.partitionBy(axis))
-                fitted = fitted.withColumn(f"{axis}_ratio", F.coalesce(ratio, F.lit(0.0)))
-                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{axis}_ratio"))
-                gaps.append(F.when(F.col("weight") > 0, F.abs(F.col(f"{axis}_ratio") - 1)))
-        fitted = fitted.withColumn("gap", F.greatest(*gaps, F.lit(0.0))).checkpoint()
-        if (fitted.agg(F.max("gap")).first()[0] or 0) < TOLERANCE:
+                ratio = F.coalesce(F.col(f"{axis}_share") / F.nullif(F.sum("weight").over(Window.partitionBy(axis)), F.lit(0.0)), F.lit(0.0))
+                fitted = fitted.withColumn("next", F.least("limit", F.col("weight") * ratio))
+                moved = F.abs(F.col("next") - F.col("weight")) / F.nullif(F.col("weight"), F.lit(0.0))
+                fitted = fitted.withColumn("moved", F.greatest("moved", moved)).withColumn("weight", F.col("next"))
+        fitted = fitted.checkpoint()
+        if (fitted.agg(F.max("moved")).first()[0] or 0) < TOLERANCE:
             break
+    else:
+        warnings.warn(f"sampling weights still move after {sweeps} sweeps", stacklevel=2)
+    return fitted.select(*targets, "tokens", "weight", F.coalesce(F.col("weight") / F.nullif("limit", F.lit(0.0)), F.lit(0.0)).alias("rate"))
+
 
-    # Cells at rate 1 are full; the others share what is left, which may fill more.
-    scale, full, wanted = 0.0, -1, keep * total
+def _reachable(shares: DataFrame) -> DataFrame:
+    """Shares of one axis, none above its ``limit``; the others grow in proportion, so that they still sum to 1."""
+    shares, scale, full = shares.checkpoint(), 1.0, 0
     while True:
-        over = F.col("weight") * scale >= F.col("tokens")
-        count, held, rest = fitted.agg(
-            F.count_if(over), F.sum(F.when(over, F.col("tokens")).otherwise(0)), F.sum(F.when(over, 0.0).otherwise(F.col("weight")))
+        over = F.col("share") * scale >= F.col("limit")
+        count, held, rest = shares.agg(
+            F.count_if(over), F.sum(F.when(over, F.col("limit")).otherwise(0.0)), F.sum(F.when(over, 0.0).otherwise(F.col("share")))
         ).first()
         if count == full or not rest:
-            break
-        full, scale = count, (wanted - held) / rest
-    rate = F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))
-    return fitted.select(*targets, "tokens", "weight", rate.alias("rate"))
+            return shares.withColumn("share", F.least("limit", F.col("share") * scale))
+        full, scale = count, (1 - held) / rest
+
+
+def missed_targets(rates: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
+    """Targets that the expected sample misses by more than ``tolerance`` of them: axis, value, target, reached."""
+    missed = None
+    for axis, target in targets.items():
+        reached = rates.groupBy(axis).agg(F.sum("weight").alias("reached"))
+        found = target.join(reached, axis, "left").select(
+            F.lit(axis).alias("axis"), F.col(axis).alias("value"), F.col("share").alias("target"), F.coalesce("reached", F.lit(0.0)).alias("reached")
+        )
+        missed = found if missed is None else missed.unionByName(found)
+    return missed.where(F.abs(F.col("reached") - F.col("target")) > tolerance * F.col("target"))
 
 
 def sample_mixture(docs: DataFrame, rates: DataFrame, axes: dict[str, Column], seed: int = 17) -> DataFrame:
