@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.operators import charts, history, quantiles
@@ -134,3 +135,19 @@ def test_daily_summary_follows_arriving_files(spark):
     written = read_batches(spark, f"{table}/summary", "date_jour date, asset string").where("batch = 2").select("date_jour").distinct()
     assert sorted(r[0].strftime("%m-%d") for r in written.collect()) == ["02-01", "03-03", "03-05"]
     assert arrive() == late
+
+
+def test_clustered_quotes_open_few_files(spark, tables):
+    quotes = jobs.all_asset_silver(spark, tables)
+    root = tempfile.mkdtemp(prefix="run-")
+    written = jobs.clustered_quotes(spark, tables, root, target_bytes=quotes.count() * 40 // 20)
+    assert written.columns == quotes.columns
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, written.collect()), key=key) == sorted(map(tuple, quotes.collect()), key=key)
+    files = written.groupBy(F.input_file_name()).agg(
+        F.min("asset"), F.max("asset"), F.to_date(F.min("exact_time")), F.to_date(F.max("exact_time")), F.count("*")
+    ).collect()
+    assert len(files) >= 16 and max(f[5] for f in files) < 3 * quotes.count() / 20
+    for low, high, values in ((1, 2, quotes.select("asset")), (3, 4, quotes.select(F.to_date("exact_time")))):
+        opened = [sum(f[low] <= value <= f[high] for f in files) for (value,) in values.distinct().collect()]
+        assert sum(opened) / len(opened) <= len(files) / 2

@@ -28,6 +28,7 @@ from tidemark.functions.time import iso_timestamp, object_key, timestamp_label,
 from tidemark.functions.time import parse_exact_time as parse_time
 from tidemark.operators import audit, charts, history, ingest, kpis, quantiles, series
 from tidemark.operators.layers import flatten_quotes, to_gold, to_silver, total_volume
+from tidemark.plans.clustering import TARGET_BYTES, cluster_quotes
 from tidemark.plans.ledger import land_runs
 from tidemark.plans.medallion import land_responses, landing_dir, rebuild_gold
 from tidemark.schemas import DEFAULT_ASSETS, price_col, vol_col
@@ -424,6 +425,13 @@ def all_asset_silver(
     return spark.read.parquet(silver_dir)
 
 
+def clustered_quotes(
+    spark: SparkSession, tables_dir: str, root: str | None = None, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Every asset's distinct quotes in files that hold a range of assets and of times each."""
+    return cluster_quotes(spark, all_asset_silver(spark, tables_dir), root or scratch_path(spark, "quotes"), target_bytes)
+
+
 def daily_market_summary(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Rebuild the table of every asset's day: quotes, maximum and latest price, volume and change."""
     summary_dir = summary_dir or scratch_path(spark, "daily-summary")
