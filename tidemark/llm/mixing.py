@@ -7,6 +7,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import settled
 from tidemark.llm.packing import byte_tokens
 from tidemark.session import work_root
 
@@ -50,7 +51,8 @@ def flattened_targets(cells: DataFrame, axes: list[str], power: float = FLATTEN)
 def token_cells(docs: DataFrame, axes: dict[str, Column]) -> DataFrame:
     """Tokens of every combination of axis values that occurs; null counts as the value ``unknown``."""
     named = [_value(column).alias(axis) for axis, column in axes.items()]
-    return docs.select(*named, byte_tokens().alias("tokens")).groupBy(*axes).agg(F.sum("tokens").alias("tokens"))
+    # Fitting reads the cells many times; the documents are read once.
+    return settled(docs.select(*named, byte_tokens().alias("tokens")).groupBy(*axes).agg(F.sum("tokens").alias("tokens")))
 
 
 def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, sweeps: int = 60) -> DataFrame:
@@ -72,16 +74,21 @@ def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], keep: float
         shares = _reachable(target.join(fitted.groupBy(axis).agg(F.sum("limit").alias("limit")), axis))
         shares = shares.select(axis, F.col("share").alias(f"{axis}_share"))
         fitted = fitted.join(shares, axis, "left").fillna(0.0, [f"{axis}_share"])
-    fitted = fitted.checkpoint()
+    fitted = settled(fitted)
     for sweep in range(0, sweeps, 2):
         for _ in range(2):
             fitted = fitted.withColumn("moved", F.lit(0.0))
             for axis in targets:
-                ratio = F.coalesce(F.col(f"{axis}_share") / F.nullif(F.sum("weight").over(Window.partitionBy(axis)), F.lit(0.0)), F.lit(0.0))
+                # Cells at their limit can't grow, so the others are scaled to what is missing.
+                same, share = Window.partitionBy(axis), F.col(f"{axis}_share")
+                all_weight, full = F.sum("weight").over(same), F.sum(F.when(F.col("weight") >= F.col("limit"), F.col("weight")).otherwise(0.0)).over(same)
+                full = F.when(all_weight < share, full).otherwise(0.0)
+                ratio = F.coalesce((share - full) / F.nullif(all_weight - full, F.lit(0.0)), F.lit(0.0))
+                ratio = F.when((all_weight < share) & (F.col("weight") >= F.col("limit")), 1.0).otherwise(ratio)
                 fitted = fitted.withColumn("next", F.least("limit", F.col("weight") * ratio))
                 moved = F.abs(F.col("next") - F.col("weight")) / F.nullif(F.col("weight"), F.lit(0.0))
                 fitted = fitted.withColumn("moved", F.greatest("moved", moved)).withColumn("weight", F.col("next"))
-        fitted = fitted.checkpoint()
+        fitted = settled(fitted)
         if (fitted.agg(F.max("moved")).first()[0] or 0) < TOLERANCE:
             break
     else:
@@ -91,7 +98,7 @@ def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], keep: float
 
 def _reachable(shares: DataFrame) -> DataFrame:
     """Shares of one axis, none above its ``limit``; the others grow in proportion, so that they still sum to 1."""
-    shares, scale, full = shares.checkpoint(), 1.0, 0
+    shares, scale, full = settled(shares), 1.0, 0
     while True:
         over = F.col("share") * scale >= F.col("limit")
         count, held, rest = shares.agg(
