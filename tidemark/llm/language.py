@@ -17,9 +17,9 @@ from tidemark.llm.text import LETTERS, Words, mix, slices, word_hashes, words
 #: Feature hashes share one weight table of this many rows.
 TABLE_BITS = 17
 #: Labelled documents per language that the model is fitted on at most.
-DOCUMENTS_PER_LANGUAGE = 1000
-#: Spans used of each training document at most, spread over its whole length.
-SPANS_PER_DOCUMENT = 6
+DOCUMENTS_PER_LANGUAGE = 250
+#: Documents with more bytes than this are sampled only for languages with too few others.
+LONG_DOCUMENT = 100_000
 #: Training sequences are this many words long and switch languages about every eight words.
 SPAN, SEQUENCE = 8, 64
 
@@ -43,25 +43,24 @@ def fit_language_model(
     language_column: str = "lang",
     id_column: str = "doc_id",
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-    spans_per_document: int = SPANS_PER_DOCUMENT,
 ) -> LanguageModel:
     """Fit the field on a bounded sample of labelled documents.
 
     For each language the ``documents_per_language`` documents with the smallest
-    hashed ids are taken.  Their words are cut into spans of eight, of which each
-    document gives ``spans_per_document`` at most, spread over its length; a text
-    of fewer words is one span, padded.  Spans of different languages are strung
-    together, so the transition weights learn what a switch of languages costs.
-    Rows without language or text are not used, and a language without any letter
-    is not part of the model.
+    hashed ids are taken, very long ones last, and all their words are used.
+    They are cut into spans of eight; the last span of a text is padded.  Spans of
+    different languages are strung together, so the transition weights learn what
+    a switch of languages costs.  Rows without language or text are not used, and a
+    language without any letter is not part of the model.
     """
     labelled = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    order = Window.partitionBy("label").orderBy("chance", "id")
+    order = Window.partitionBy("label").orderBy("long", "chance", "id")
     # One row per language.  Only hashes low enough for about twice the sample go on, so no task gets all rows of one.
     most = labelled.groupBy(F.col(language_column).alias("label")).agg((2.0 * documents_per_language + 100) / F.count("*")).toDF("label", "share")
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / float(1 << 52)
+    long = F.octet_length(text_column) > LONG_DOCUMENT
     chosen = (
-        labelled.select(F.col(id_column).alias("id"), F.col(language_column).alias("label"))
+        labelled.select(F.col(id_column).alias("id"), F.col(language_column).alias("label"), long.alias("long"))
         .withColumn("chance", chance)
         .join(F.broadcast(most), "label")
         .where("chance <= share")
@@ -72,49 +71,46 @@ def fit_language_model(
     )
     sample = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("label"))
     sample = sample.where(F.col("text").rlike(r"\p{L}"))
-    spans = sample.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_spans(spans_per_document), "label string, spans array<int>")
-    rows = spans.toArrow()
+    features = sample.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_features, "label string, slots array<int>, sizes array<int>")
+    rows = features.toArrow().combine_chunks()
     languages = sorted(set(rows["label"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros((0, 0)), np.zeros(0))
-    width = len(_PREFIXES) + len(_SUFFIXES) + 1 + _GRAMS
-    parts, labels = [], []
-    for label, own in zip(rows["label"].to_pylist(), rows["spans"].combine_chunks() if len(rows) else []):
-        part = own.values.to_numpy().reshape(-1, SPAN, width)
-        parts.append(part)
-        labels.append(np.full(len(part), languages.index(label)))
-    return _train(np.concatenate(parts), np.concatenate(labels), languages)
-
-
-#: Character trigrams used of each training word; prediction sums all of a word's.
-_GRAMS = 12
-
-
-def _spans(most: int):
-    """Feature rows of up to ``most`` word spans spread evenly over each document; -1 stands for no feature."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = []
-            for _, data, offsets in slices(pc.utf8_lower(batch.column(0))):
-                found = words(data, offsets, LETTERS)
-                affixes = _word_features(found)
-                grams, per_word = _gram_features(found)
-                ends = np.cumsum(per_word)
-                for start, count in zip(np.cumsum(found.counts) - found.counts, found.counts):
-                    spans = max(count // SPAN, min(count, 1))
-                    rows = []
-                    for k in np.unique(np.linspace(0, spans - 1, min(spans, most)).astype(int)) if spans else []:
-                        for w in range(start + k * SPAN, start + min((k + 1) * SPAN, count)):
-                            own = grams[ends[w] - per_word[w] : ends[w]][:_GRAMS]
-                            rows.append(np.concatenate((affixes[w], own, np.full(_GRAMS - len(own), -1))))
-                    if 0 < count < SPAN:
-                        rows.append(np.full((SPAN - count) * len(rows[0]), -1))
-                    lists.append(np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32))
-            if lists:
-                yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(lists, pa.list_(pa.int32()))], names=["label", "spans"])
-
-    return run
+    slots, sizes, labels = [], [], []
+    for label, own, own_sizes in zip(rows["label"].to_pylist(), *(_lists(rows[name]) for name in ("slots", "sizes"))):
+        padding = np.ones(-len(own_sizes) % SPAN, np.int32)
+        slots += [own, padding << TABLE_BITS]
+        sizes += [own_sizes, padding]
+        labels.append(np.full((len(own_sizes) + len(padding)) // SPAN, languages.index(label)))
+    return _train(np.concatenate(slots), np.concatenate(sizes), np.concatenate(labels), languages)
+
+
+def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    for chunk in column.chunks:
+        for own in chunk:
+            yield own.values.to_numpy()
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Table slots of all words of each document, one after the other, and how many each word has."""
+    for batch in batches:
+        slots, sizes = [], []
+        for _, data, offsets in slices(pc.utf8_lower(batch.column(0))):
+            found = words(data, offsets, LETTERS)
+            affixes = _word_features(found)
+            grams, per_word = _gram_features(found)
+            size = per_word + affixes.shape[1]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            places = ends[:-1, None] + np.arange(affixes.shape[1])
+            own, rest = np.empty(ends[-1], np.int32), np.ones(ends[-1], bool)
+            own[places], rest[places] = affixes, False
+            own[rest] = grams
+            cuts = np.cumsum(found.counts)[:-1]
+            slots += np.split(own, ends[cuts])
+            sizes += np.split(size.astype(np.int32), cuts)
+        if slots:
+            lists = [pa.array(column, pa.list_(pa.int32())) for column in (slots, sizes)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), *lists], names=["label", "slots", "sizes"])
 
 
 def _slot(values: np.ndarray, kind: int) -> np.ndarray:
@@ -138,27 +134,31 @@ def _gram_features(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return _slot(found.blocks()[at] & _MASKS[3], 17), per_word
 
 
-def _train(spans: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 6) -> LanguageModel:
-    """Adam on the conditional log-likelihood of sequences strung from random spans."""
+def _train(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 6) -> LanguageModel:
+    """Adam on the conditional log-likelihood of sequences strung from random spans.
+
+    ``sizes`` says how many of ``slots`` each word has; ``labels`` has one entry per span.
+    """
+    firsts = np.cumsum(sizes, dtype=np.int64) - sizes
     rng, n = np.random.default_rng(7), len(languages)
     size, per_sequence = 1 << TABLE_BITS, SEQUENCE // SPAN
     weights = [np.zeros((size + 1, n), np.float32), np.eye(n, dtype=np.float32), np.zeros(n, np.float32)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     step = 0
     for _ in range(epochs):
-        order = rng.permutation(len(spans))
-        order = np.concatenate((order, rng.integers(0, len(spans), -len(order) % per_sequence)))
+        order = rng.permutation(len(labels))
+        order = np.concatenate((order, rng.integers(0, len(labels), -len(order) % per_sequence)))
         order = order.reshape(-1, per_sequence)
         for chunk in np.array_split(order, max(1, len(order) // 256)):
-            slots = spans[chunk].reshape(len(chunk), SEQUENCE, -1)
+            own = (chunk.reshape(-1, 1) * SPAN + np.arange(SPAN)).reshape(-1)
+            starts = np.cumsum(sizes[own]) - sizes[own]
+            where = slots[np.repeat(firsts[own] - starts, sizes[own]) + np.arange(sizes[own].sum())]
             truth = np.repeat(labels[chunk], SPAN, axis=1)
-            scores = weights[0][slots].sum(axis=2).transpose(1, 0, 2)
+            scores = np.add.reduceat(weights[0][where], starts).reshape(len(chunk), SEQUENCE, n).transpose(1, 0, 2)
             marginals, pairs = _posteriors(scores, weights[1], weights[2])
             wrong = marginals.transpose(1, 0, 2)
             np.put_along_axis(wrong, truth[..., None], np.take_along_axis(wrong, truth[..., None], 2) - 1, 2)
-            flat = np.repeat(wrong.reshape(-1, n), slots.shape[2], axis=0)
-            where = slots.reshape(-1)
-            where = np.where(where < 0, size, where)
+            flat = np.repeat(wrong.reshape(-1, n), sizes[own], axis=0)
             gradient = np.stack([np.bincount(where, flat[:, k], size + 1) for k in range(n)], axis=1)
             seen = np.zeros((n, n))
             np.add.at(seen, (truth[:, :-1], truth[:, 1:]), 1)
