@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, mixing, url_filter
+from tidemark.llm import chat, mixing, url_filter, vector_search
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.vector_search import quantised, top_k
 
@@ -128,3 +128,24 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == wanted
     few = vectors.where("vec_id < 3").select("vec_id", quantised("embedding").alias("vector"))
     assert top_k(few, F.col("vec_id") == 0).count() == 2 and top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_top_k_copies_vectors_only_to_groups_that_need_them(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 8)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    solved = spark.sparkContext.accumulator(0)
+    solve, grouped, groups = vector_search._solve, vector_search._query_groups, []
+    monkeypatch.setattr(vector_search, "_solve", lambda rows, *rest: solved.add(rows.num_rows) or solve(rows, *rest))
+    monkeypatch.setattr(vector_search, "_query_groups", lambda asked: groups.extend(grouped(asked)) or groups)
+    rng = np.random.default_rng(5)
+    data = (np.repeat(np.eye(4, 12) * 9000, 180, axis=0) + rng.normal(0, 40, (720, 12))).astype(int)
+    # Row 0 occurs twice: once asked, twice a candidate.
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(0, data[0].tolist())]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 5 == 0)
+    wanted = set()
+    for q in range(0, 720, 5):
+        best = sorted((-int(data[q] @ data[i]), i) for i, _ in rows if i != q)[:5]
+        wanted |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(wanted)
+    count = max(first + size for first, size in groups)
+    assert count >= 720 / 5 / 8 and 721 <= solved.value < 721 * count / 2

@@ -28,12 +28,15 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has vec_id and integer vectors; ``queries`` says which rows are
     queries.  A query's own id is no candidate, ties go to the smaller id, and rows
-    without an id or vector take no part.  Shorter vectors count as filled with
-    zeros.  Other columns are ignored.
+    without an id or vector take no part.  A repeated row is a candidate each time
+    and can take several ranks; a repeated query is asked once, with the least of its
+    vectors.  Shorter vectors count as filled with zeros.  Other columns are ignored.
 
     Every vector belongs to the cell of its nearest pivot.  From a cell's radius
     follow bounds of its scores for a query; with the pivots' own scores they tell
     which cells can hold one of the best ``k``, and only there the query is sent.
+    Queries of one cell form groups, and a cell's vectors are copied only to the
+    groups that have a query there.
     """
     spark = vectors.sparkSession
     work_root(spark)
@@ -56,11 +59,11 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             )
 
     placed = rows.mapInArrow(assign, "vec_id long, vector array<long>, query boolean, cell int, away double").checkpoint()
-    found = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).toPandas()
+    found = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius"), F.count_if("query").alias("asked")).toPandas()
     cells = found["cell"].to_numpy()
     counts, radii = found["n"].to_numpy(), found["radius"].to_numpy()
     blocks = -(-counts // BLOCK_ROWS)
-    query_blocks = max(1, -(-placed.where("query").count() // BLOCK_QUERIES))
+    groups = _query_groups(found["asked"].to_numpy())
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,24 +79,22 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             if len(centres) > k:
                 others = np.where(batch.column(0).to_numpy()[:, None] == pivot_ids, -np.inf, scores)
                 least = np.maximum(least, np.sort(others, axis=1)[:, -k] - 1e-3)
-            row, at = np.nonzero(high >= least[:, None])
-            row, at = np.repeat(row, blocks[at]), np.repeat(at, blocks[at])
-            block = np.arange(len(at)) - np.searchsorted(row * len(cells) + at, row * len(cells) + at, "left")
-            columns = [c.take(pa.array(row)) for c in batch.columns[:2]]
-            columns += [pa.array(cells[at].astype(np.int32)), pa.array(block.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "vector", "cell", "block"])
-
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
-    asked = placed.where("query").select("vec_id", "vector").mapInArrow(reach, "vec_id long, vector array<long>, cell int, block int")
-    asked = asked.withColumn("part", part)
-    per_cell = F.element_at(F.create_map(*[F.lit(int(x)) for pair in zip(cells, blocks) for x in pair] or [F.lit(0), F.lit(1)]), F.col("cell"))
-    data = placed.select(
-        "vec_id",
-        "vector",
-        "cell",
-        F.pmod(F.xxhash64("vec_id", F.lit(1)), per_cell).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"),
-    )
+            near = high >= least[:, None]
+            ends = np.concatenate(([0], np.cumsum(near.sum(axis=1))))
+            reached = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells[np.nonzero(near)[1]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, reached], names=["vec_id", "vector", "part", "reached"])
+
+    own = placed.where("query").groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("own"))
+    group = _of_cell(F.col("own.cell"), cells, groups)
+    part = group["first"] + F.pmod(F.xxhash64("vec_id"), group["size"]).cast("int")
+    asked = own.select("vec_id", "own.vector", part.alias("part")).mapInArrow(reach, "vec_id long, vector array<long>, part int, reached array<int>")
+    asked = asked.checkpoint().withColumn("cell", F.explode("reached")).drop("reached")
+    # One row per cell, with at most as many numbers as there are query groups.
+    wanted = asked.groupBy("cell").agg(F.collect_set("part").alias("parts"))
+    count = _of_cell(F.col("cell"), cells, [(0, n) for n in blocks])["size"]
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
+    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), count).cast("int")
+    data = placed.join(F.broadcast(wanted), "cell").select("vec_id", "vector", "cell", block.alias("block"), F.explode("parts").alias("part"))
     keys = ["cell", "block", "part"]
     best = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
         lambda rows, asked: _solve(rows, asked, width, k), "query_id long, vec_id long, score long"
@@ -102,6 +103,27 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _query_groups(asked: np.ndarray) -> list[tuple[int, int]]:
+    """Per cell the number of its first query group and how many it has; small cells next to each other share one."""
+    groups, last, room = [], -1, 0
+    for count in asked.tolist():
+        if count > room:
+            size = -(-count // BLOCK_QUERIES)
+            groups.append((last + 1, size))
+            last, room = last + size, size * BLOCK_QUERIES - count if size == 1 else 0
+        else:
+            groups.append((max(last, 0), 1))
+            room -= count
+    return groups
+
+
+def _of_cell(cell: Column, cells: np.ndarray, values: list[tuple[int, int]]) -> Column:
+    """The pair (first, size) that belongs to a cell."""
+    pairs = [F.struct(F.lit(int(a)).alias("first"), F.lit(int(b)).alias("size")) for a, b in values]
+    known = [x for number, pair in zip(cells, pairs) for x in (F.lit(int(number)), pair)]
+    return F.element_at(F.create_map(*(known or [F.lit(0), F.struct(F.lit(0).alias("first"), F.lit(1).alias("size"))])), cell)
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy(False)
