@@ -120,6 +120,55 @@ def test_license_versions(spark):
     assert found == list(enumerate(texts))
 
 
+def test_license_notices_inside_longer_texts(spark):
+    conditions = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+        " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+        " in the documentation and/or other materials provided with the distribution. "
+    )
+    published = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    texts = {
+        "AGPL-3.0-or-later": published.format("Affero General Public License") + ", either version 3 of the License, or (at your option) any later version.",
+        "GPL-2.0": published.format("General Public License version 2") + ".",
+        "BSD": conditions[:150],
+        "BSD-2-Clause": conditions + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "BSD-3-Clause": conditions + "3. Neither the name of the copyright holder nor the names of its contributors may be used",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-1.0": "are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+        "EPL-2.0": "are made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "CC0-1.0": "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to this work.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    before = " ".join(f"word{i}" for i in range(5003))
+    docs = spark.createDataFrame([(i, f"{before} {text} {before}", "en", "x") for i, text in enumerate(texts.values())], DOCS)
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    assert found == list(enumerate(texts))
+
+
+def test_license_windows_equal_a_full_scan(spark):
+    # Every word place of every text is tried, without windows or bands.
+    rng = random.Random(4)
+    templates = {"one": ["1 2 3 4 5 6 7 8 9 10 11 12"], "two": ["m n o p q r s t u v w x y z a b c d e f g h i j k l m n"]}
+    runs = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    rows, wanted = [], set()
+    for i in range(150):
+        words = [f"w{rng.randrange(90)}" for _ in range(rng.randrange(60))]
+        name = rng.choice(("one", "two"))
+        notice = templates[name][0].split()
+        for _ in range(rng.choice((0, 0, 1, 2))):
+            notice[rng.choice((0, 1, -1, -2, len(notice) // 2))] = "changed"
+        words += notice + [f"w{rng.randrange(90)}" for _ in range(rng.randrange(60))]
+        rows.append((i, " ".join(words), "en", "x"))
+        for license, (text,) in templates.items():
+            asked = runs(text.split())
+            if len(asked & runs(words)) >= 0.75 * len(asked):
+                wanted.add((i, license))
+    found = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, DOCS), templates).collect()}
+    assert found == wanted and 50 < len(wanted) < 150
+
+
 @pytest.fixture(scope="module")
 def small(spark, sf_small):
     return spark.read.parquet(f"{sf_small}/documents.parquet"), spark.read.parquet(f"{sf_small}/labels.parquet")

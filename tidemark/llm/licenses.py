@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def _gnu_notices() -> dict[str, list[str]]:
-    """Notices of every GPL and LGPL version; those without a known version are plain GPL or LGPL."""
+    """Notices of every GPL, LGPL and AGPL version; those without a known version are plain GPL, LGPL or AGPL."""
     notices = {}
-    for family, name, versions in (("GPL", "General", "1 2 3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2 2.1 3")):
+    families = ("GPL", "General", "1 2 3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2 2.1 3"), ("AGPL", "Affero General", "3")
+    for family, name, versions in families:
         law = f"{{the GNU {name} Public License"
         notices.setdefault(family, []).append(f"Licensed under {law}}}")
         for number in versions.split():
@@ -21,6 +22,7 @@ def _gnu_notices() -> dict[str, list[str]]:
             for form in sorted({f"{word}{n}" for word in ("version ", "v") for n in (number, full)}):
                 only += [f"{lead} under {law}, {form}}}" for lead in ("This work is licensed", "Licensed")]
                 later += [f"Licensed under {law}, {form} or {end}}}" for end in ("later", "any later version")]
+            only.append(f"under the terms of {law} version {number} as published by the Free Software Foundation}}")
             terms = f"under the terms of {law} as published by the Free Software Foundation;"
             only.append(f"{terms} version {number} of the License}}")
             later += [f"{terms} either version {number}{of}, or (at your option) any later version}}" for of in ("", " of the License")]
@@ -37,6 +39,20 @@ TEMPLATES = _gnu_notices() | {
         " documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    # What follows the second condition tells the two apart.
+    "BSD-2-Clause": ["{other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY}"],
+    "BSD-3-Clause": [
+        "{other materials provided with the distribution. 3. Neither the name of}",
+        "{other materials provided with the distribution. Neither the name of}",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies"
+    ],
+    "EPL-1.0": [f"made available under the terms of {{the Eclipse Public License {version}}}" for version in ("1.0", "v1.0", "v 1.0")],
+    "EPL-2.0": [f"made available under the terms of {{the Eclipse Public License {version}}}" for version in ("2.0", "v2.0", "v 2.0")],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work", "Licensed under CC0 1.0 Universal"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
@@ -88,7 +104,8 @@ def find_licenses(
     window then decides.  Windows without any template shingle can't agree in a
     band and are left out before hashing.  Words of a template in braces (five at
     least) must occur without a gap, and of several such runs that begin at one
-    place only the longest counts.  A null or empty text has no licence;
+    place only the longest counts.  Plain ``BSD`` stands for documents without a
+    condition that tells its kind.  A null or empty text has no licence;
     repeated rows count once; other columns are ignored.
     """
     bands = band_count(LEAST_SIMILARITY, CERTAINTY)
@@ -126,12 +143,14 @@ def find_licenses(
     led = (begin >= 0) & (F.slice("hashes", F.greatest(begin, F.lit(0)) + 1, F.col("lead")) == F.slice("template", 1, F.col("lead")))
     word = F.when(F.col("run") == 0, F.col("word")).otherwise(F.when(led, begin).otherwise(F.col("at"))).cast("long")
     best = F.min(F.struct((-F.col("run")).alias("run"), word.alias("word"), (-F.col("containment")).alias("missing"), "license"))
-    return (
+    licenses = (
         found.groupBy("doc_id", "at", F.when(F.col("run") == 0, F.col("license")).alias("own"))
         .agg(best.alias("best"))
         .groupBy("doc_id", F.col("best.license").alias("license"))
         .agg(F.min("best.word").alias("word"), F.max(-F.col("best.missing")).alias("containment"))
     )
+    told = F.max(F.col("license").startswith("BSD-")).over(Window.partitionBy("doc_id"))
+    return licenses.withColumn("told", told).where((F.col("license") != "BSD") | ~F.col("told")).drop("told")
 
 
 def _windows(hashes: Column, numbers: Column) -> Column:
