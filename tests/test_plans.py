@@ -37,3 +37,8 @@ def test_kpis_do_not_shuffle_rows(spark, sf_small):
     plan = _plan(series.recent_snapshots(jobs.gold(spark, sf_small)))
     # Only the final single-row/ten-row exchanges may appear.
     assert "hashpartitioning" not in plan
+
+
+def test_payloads_are_not_sorted_before_copies_are_removed(spark, sf_small):
+    plan = _plan(jobs.payload_schemas(spark, sf_small))
+    assert "Sort" not in plan[plan.rindex("hashpartitioning(poll_id") :]

@@ -72,8 +72,9 @@ def payload_schemas(responses: DataFrame) -> DataFrame:
 
     body = F.try_parse_json("body").cast(values)
     entries = F.flatten(F.transform(F.map_entries(body), of_asset))
-    polls = accepted(responses).select("poll_id", "feed", utc_date("fetched_at").alias("date_jour"), entries.alias("entries"))
-    held = distinct_polls(polls).select("feed", "date_jour", F.inline("entries"))
+    # Entries take several times the room of the body, so they are listed after the shuffle.
+    polls = distinct_polls(accepted(responses).select("poll_id", "feed", utc_date("fetched_at").alias("date_jour"), "body"))
+    held = polls.select("feed", "date_jour", F.inline(entries))
     held = held.groupBy("feed", "date_jour", "asset", "field", "json_type").agg(F.count("*").alias("n_responses"))
     return held.withColumn("first_day", F.min("date_jour").over(Window.partitionBy("feed", "asset", "field", "json_type")))
 

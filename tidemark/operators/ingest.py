@@ -28,10 +28,11 @@ def accepted(responses: DataFrame) -> DataFrame:
 def distinct_polls(responses: DataFrame) -> DataFrame:
     """One row per ``poll_id``; copies share a poll id, so any copy stands for it.
 
-    ``dropDuplicates`` aggregates map-side first, so repeated ids are removed
-    before the shuffle; poll ids are near-unique, so no key is hot.
+    Rows are shuffled before copies are removed.  Removing them on both sides of
+    the shuffle would first sort all that a task reads, payloads included, and few
+    polls have copies.
     """
-    return responses.dropDuplicates(["poll_id"])
+    return responses.repartition("poll_id").dropDuplicates(["poll_id"])
 
 
 def rejected(responses: DataFrame) -> DataFrame:
