@@ -50,3 +50,20 @@ def test_dated_gold_counts_rows_per_day(spark, tmp_path):
     objects.write.parquet(str(tmp_path / "bronze_objects.parquet"))
     found = {tuple(r) for r in jobs.partitioned_gold_rebuild(spark, str(tmp_path)).collect()}
     assert found == {(dt.date(2025, 3, 1), 1), (dt.date(2025, 3, 2), 2), (None, 1)}
+
+
+def test_ledger_of_runs_whose_ids_lie_far_apart(spark, tmp_path):
+    far = 4 * 10**15
+    bodies = [(i, "f", NOON, 200, "json", "{}") for i in (1, 5, 6, far, far + 9, far + 10)]
+    spark.createDataFrame([*bodies, (far + 5, "f", NOON, 500, "html", "")], RESPONSES).write.parquet(str(tmp_path / "quote_responses.parquet"))
+    runs = [(1, NOON, 2, 5), (2, NOON, far, far + 9), (3, NOON, 5, far), (4, NOON, 9, 8)]
+    spark.createDataFrame(runs, "run_id long, started_at timestamp, first_poll_id long, last_poll_id long").write.parquet(
+        str(tmp_path / "landing_runs.parquet")
+    )
+    found = {r.run_id: tuple(r)[2:8] for r in jobs.bronze_landing_ledger(spark, str(tmp_path)).collect()}
+    assert found == {
+        1: (1, 0, 0, 1, 5, 5),
+        2: (3, 1, 0, 2, far, far + 9),
+        3: (3, 0, 2, 1, 6, 6),
+        4: (0, 0, 0, 0, None, None),
+    }

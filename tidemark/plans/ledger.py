@@ -14,8 +14,6 @@ from tidemark.operators.ingest import envelopes, is_accepted
 from tidemark.session import prepare
 from tidemark.sources.bronze import append_envelopes
 
-#: Polls are matched with the segments of their block of 2**BLOCK_BITS ids.
-BLOCK_BITS = 10
 #: Levels of the binary tree over segments.
 LEVELS = 31
 
@@ -57,6 +55,25 @@ def _first_runs(runs: DataFrame, segments: DataFrame) -> DataFrame:
     return below.join(nodes, ["level", "node"]).groupBy("segment").agg(F.min("run_id").alias("run_id"))
 
 
+def _placed(polls: DataFrame, segments: DataFrame) -> DataFrame:
+    """``polls`` with the ``segment`` they lie in; those before the first segment are left out.
+
+    Polls and the segments' starts are sorted together, and a poll takes the last
+    start up to its id.  Each stretch of the sorted rows also needs the last start
+    before it, one number per stretch.  The work depends on the number of rows
+    only, however far apart their ids lie.
+    """
+    starts = segments.select(F.col("start").alias("poll_id"), "segment")
+    rows = polls.withColumn("is_poll", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    rows = rows.repartitionByRange("poll_id").withColumn("stretch", F.spark_partition_id()).checkpoint()
+    last = rows.groupBy("stretch").agg(F.max("segment").alias("last"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.select("stretch", F.max("last").over(earlier).alias("before"))
+    up_to = F.max("segment").over(Window.partitionBy("stretch").orderBy("poll_id"))
+    placed = rows.withColumn("segment", up_to).where("is_poll").join(F.broadcast(last), "stretch")
+    return placed.withColumn("segment", F.coalesce("segment", "before")).where("segment IS NOT NULL").select(*polls.columns, "segment")
+
+
 def land_runs(
     spark: SparkSession, runs: DataFrame, responses: DataFrame, bronze_dir: str, ledger_dir: str, landed_dir: str
 ) -> DataFrame:
@@ -74,21 +91,7 @@ def land_runs(
 
     good = F.coalesce(is_accepted(F.col("status_code"), F.col("body")), F.lit(False))
     polls = responses.select("poll_id", good.alias("good")).dropDuplicates(["poll_id"])
-    block = lambda place: F.shiftright(place, BLOCK_BITS)
-    known = responses.agg(F.min("poll_id").alias("least"), F.max("poll_id").alias("most"))
-    low, high = F.greatest("start", "least"), F.least(F.col("end") - 1, "most")
-    places = (
-        segments.where("end IS NOT NULL")
-        .join(F.broadcast(known), (F.col("start") <= F.col("most")) & (F.col("end") > F.col("least")))
-        .select("segment", "start", "end", F.explode(F.sequence(block(low), block(high))).alias("block"))
-    )
-    placed = (
-        polls.withColumn("block", block("poll_id"))
-        .join(places, "block")
-        .where("poll_id >= start AND poll_id < end")
-        .select("poll_id", "good", "segment")
-        .checkpoint()
-    )
+    placed = _placed(polls, segments).checkpoint()
 
     landing = placed.where("good").join(first_runs, "segment").select("poll_id", "run_id")
     append_envelopes(envelopes(responses).join(landing, "poll_id"), bronze_dir, partition_by=("run_id",))
